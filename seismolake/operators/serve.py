@@ -36,7 +36,7 @@ def visible_serving_objects(objects: DataFrame) -> DataFrame:
     p = F.col("file_path")
     dt = F.regexp_extract(p, SERVING_PATH, 1)
     hour = F.regexp_extract(p, SERVING_PATH, 2)
-    day = F.try_to_date(dt, F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(dt, "yyyy-MM-dd")
     real = day.isNotNull() & (F.date_format(day, "yyyy-MM-dd") == dt) & (dt >= PROJECTION_START)
     return objects.where(p.rlike(SERVING_PATH) & F.coalesce(real, F.lit(False))).withColumns({"dt": dt, "hour": hour})
 
