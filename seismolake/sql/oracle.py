@@ -1,0 +1,3 @@
+"""DuckDB statements that state what some queries return, over the landed tables as views."""
+
+QUERIES: dict[str, str] = {}
