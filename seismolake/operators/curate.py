@@ -161,3 +161,35 @@ def compact_history(stored: DataFrame) -> DataFrame:
     order = F.struct(F.col("dt"), F.col("hour").try_cast("int"), F.col("hour"), *[F.col(c) for c in rest])
     agg = stored.groupBy("quake_id", "updated_ms").agg(F.min_by(F.struct(*CURATED_COLUMNS), order).alias("s"))
     return agg.select("s.*")
+
+
+# DuckDB statements over the landed raw_archive and curated_history tables.
+ARCHIVE_PATH_PARTITIONS_SQL = r"""
+SELECT file_path, dt, hour FROM (
+  SELECT file_path,
+    regexp_extract(file_path, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS dt,
+    regexp_extract(file_path, '/hour=([0-9]{1,2})/', 1) AS hour
+  FROM raw_archive
+) WHERE dt <> '' AND hour <> ''
+"""
+
+ENRICH_BATCH_SQL = """
+SELECT quake_id, mag, place, title, event_time_ms, updated_ms, lon, lat, depth_km,
+  strftime(to_timestamp(event_time_ms // 1000), '%Y-%m-%d %H:%M:%S') AS event_time,
+  strftime(to_timestamp(updated_ms // 1000), '%Y-%m-%d %H:%M:%S') AS updated_time,
+  'batch' AS pipeline_type, dt, hour
+FROM curated_history
+"""
+
+CURATED_HISTORY_DEDUP_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY quake_id, updated_ms
+    ORDER BY dt, TRY_CAST(hour AS INTEGER), hour,
+      quake_id NULLS FIRST, mag NULLS FIRST, place NULLS FIRST, title NULLS FIRST,
+      event_time_ms NULLS FIRST, updated_ms NULLS FIRST, lon NULLS FIRST, lat NULLS FIRST,
+      depth_km NULLS FIRST, event_time NULLS FIRST, updated_time NULLS FIRST, pipeline_type NULLS FIRST
+  ) AS rn
+  FROM curated_history
+) WHERE rn = 1
+"""

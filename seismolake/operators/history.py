@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from seismolake import rules
 from seismolake.functions import geo
@@ -70,7 +71,7 @@ def magnitude_histogram(newest: DataFrame, width: float = 0.5) -> DataFrame:
     return counts.select("bin_start", "events", F.sum("events").over(above).cast("bigint").alias("cumulative"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalise_region(text: pd.Series) -> pd.Series:
     """NFC-normalised, stripped, lower-cased region text (Spark has no Unicode normaliser)."""
     return text.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).strip().lower())
@@ -236,3 +237,43 @@ def event_clusters(newest: DataFrame, radius_km: float = 50.0, window_ms: int =
     return labels.join(sizes, "label").select(
         F.col("id").alias("quake_id"), F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+# DuckDB statements over the landed curated_history table. NEWEST_REVISIONS_SQL
+# is the WITH clause that keeps the newest revision of each event, ties as in
+# compaction; the report statements build on it.
+NEWEST_REVISIONS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY quake_id
+    ORDER BY updated_ms DESC NULLS LAST, dt, TRY_CAST(hour AS INTEGER), hour,
+      quake_id NULLS FIRST, mag NULLS FIRST, place NULLS FIRST, title NULLS FIRST,
+      event_time_ms NULLS FIRST, updated_ms NULLS FIRST, lon NULLS FIRST, lat NULLS FIRST,
+      depth_km NULLS FIRST, event_time NULLS FIRST, updated_time NULLS FIRST, pipeline_type NULLS FIRST
+  ) AS rn
+  FROM curated_history
+),
+newest AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)
+"""
+
+SEISMICITY_GRID_SQL = NEWEST_REVISIONS_SQL + """
+SELECT CAST(floor(lat) AS INTEGER) AS lat_cell, CAST(floor(lon) AS INTEGER) AS lon_cell,
+  count(*) AS events, max(mag) AS max_mag, avg(depth_km) AS mean_depth_km,
+  count(*) FILTER (WHERE mag >= 4.5) AS significant
+FROM newest GROUP BY 1, 2
+"""
+
+MAGNITUDE_HISTOGRAM_SQL = NEWEST_REVISIONS_SQL + """
+SELECT bin_start, events,
+  CAST(sum(events) OVER (ORDER BY bin_start DESC) AS BIGINT) AS cumulative
+FROM (SELECT floor(mag * 2) / 2 AS bin_start, count(*) AS events FROM newest WHERE mag IS NOT NULL GROUP BY 1)
+"""
+
+B_VALUE_BY_NETWORK_SQL = NEWEST_REVISIONS_SQL + """
+SELECT network, events, mean_mag,
+  CASE WHEN events >= 50 THEN log10(exp(1)) / (mean_mag - (1.0 - 0.05)) END AS b_value
+FROM (
+  SELECT lower(substr(quake_id, 1, 2)) AS network, count(*) AS events, avg(mag) AS mean_mag
+  FROM newest WHERE mag >= 1.0 GROUP BY 1
+)
+"""

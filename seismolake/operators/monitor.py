@@ -16,7 +16,10 @@ from seismolake import rules
 from seismolake.functions import timefmt
 from seismolake.operators import route as rt
 
-_ACC = F.col("route") == rules.ROUTE_ACCEPTED
+
+
+def _accepted() -> Column:
+    return F.col("route") == rules.ROUTE_ACCEPTED
 
 
 def _count_if(cond: Column) -> Column:
@@ -36,11 +39,11 @@ def route_counts(routed: DataFrame) -> DataFrame:
         _count_if(F.col("route") == rules.ROUTE_MALFORMED).alias("malformed"),
         _count_if(F.col("route") == rules.ROUTE_DROPPED).alias("dropped"),
         _count_if(F.col("route") == rules.ROUTE_DEAD).alias("dead"),
-        _count_if(_ACC).alias("accepted"),
-        _count_if(_ACC & F.col("mag").isNull()).alias("accepted_null_mag"),
+        _count_if(_accepted()).alias("accepted"),
+        _count_if(_accepted() & F.col("mag").isNull()).alias("accepted_null_mag"),
         _count_if(F.col("alert")).alias("alerts"),
-        F.count_distinct(F.when(_ACC, F.col("quake_id"))).alias("state_rows"),
-        F.count_distinct(F.when(_ACC, F.col("dt")), F.col("hour"), F.col("quake_id")).alias("archive_rows"),
+        F.count_distinct(F.when(_accepted(), F.col("quake_id"))).alias("state_rows"),
+        F.count_distinct(F.when(_accepted(), F.col("dt")), F.col("hour"), F.col("quake_id")).alias("archive_rows"),
     )
 
 
@@ -52,9 +55,9 @@ def hourly_route_metrics(routed: DataFrame) -> DataFrame:
         _count_if(F.col("route") == rules.ROUTE_MALFORMED).alias("malformed"),
         _count_if(F.col("route") == rules.ROUTE_DROPPED).alias("dropped"),
         _count_if(F.col("route") == rules.ROUTE_DEAD).alias("dead"),
-        _count_if(_ACC).alias("accepted"),
+        _count_if(_accepted()).alias("accepted"),
         _count_if(F.col("alert")).alias("alerts"),
-        F.count_distinct(F.when(_ACC, F.col("quake_id"))).alias("accepted_events"),
+        F.count_distinct(F.when(_accepted(), F.col("quake_id"))).alias("accepted_events"),
     )
 
 
@@ -416,3 +419,55 @@ def delivery_bursts(routed: DataFrame, gap_ms: int = rules.HOUR_MS) -> DataFrame
         F.col("deliveries").cast("bigint").alias("deliveries"),
         F.coalesce("revisions", F.lit(0)).cast("bigint").alias("revisions"),
     )
+
+
+# DuckDB statements of reports over routed deliveries (see route.ROUTED_DELIVERIES_SQL).
+ROUTE_COUNTS_SQL = rt.ROUTED_DELIVERIES_SQL + """
+SELECT count(*) AS deliveries,
+  count(*) FILTER (WHERE route = 'malformed') AS malformed,
+  count(*) FILTER (WHERE route = 'dropped') AS dropped,
+  count(*) FILTER (WHERE route = 'dead') AS dead,
+  count(*) FILTER (WHERE route = 'accepted') AS accepted,
+  count(*) FILTER (WHERE route = 'accepted' AND mag IS NULL) AS accepted_null_mag,
+  count(*) FILTER (WHERE alert) AS alerts,
+  count(DISTINCT quake_id) FILTER (WHERE route = 'accepted') AS state_rows,
+  count(DISTINCT (dt, hour, quake_id)) FILTER (WHERE route = 'accepted') AS archive_rows
+FROM routed_deliveries
+"""
+
+HOURLY_ROUTE_METRICS_SQL = rt.ROUTED_DELIVERIES_SQL + """
+SELECT dt, hour, count(*) AS deliveries,
+  count(*) FILTER (WHERE route = 'malformed') AS malformed,
+  count(*) FILTER (WHERE route = 'dropped') AS dropped,
+  count(*) FILTER (WHERE route = 'dead') AS dead,
+  count(*) FILTER (WHERE route = 'accepted') AS accepted,
+  count(*) FILTER (WHERE alert) AS alerts,
+  count(DISTINCT quake_id) FILTER (WHERE route = 'accepted') AS accepted_events
+FROM routed_deliveries GROUP BY dt, hour
+"""
+
+TOP_DELIVERED_EVENTS_SQL = rt.ROUTED_DELIVERIES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY deliveries DESC, quake_id) AS INTEGER) AS rank, *
+FROM (
+  SELECT quake_id, count(*) AS deliveries, count(DISTINCT updated_ms) AS revisions, max(mag) AS max_mag
+  FROM routed_deliveries WHERE route IN ('dead', 'accepted') GROUP BY quake_id
+)
+ORDER BY deliveries DESC, quake_id LIMIT 10
+"""
+
+DUPLICATE_DELIVERY_RATE_SQL = rt.ROUTED_DELIVERIES_SQL + """
+SELECT copies, count(*) AS revisions FROM (
+  SELECT quake_id, updated_ms, count(*) AS copies FROM routed_deliveries
+  WHERE route IN ('dead', 'accepted') AND updated_ms IS NOT NULL GROUP BY quake_id, updated_ms
+) GROUP BY copies
+"""
+
+EVENT_FIRST_SEEN_SQL = rt.ROUTED_DELIVERIES_SQL + """
+SELECT quake_id,
+  min(processed_ms) AS first_processed_ms,
+  arg_min(event_time_ms, (processed_ms, seq)) AS event_time_ms,
+  min(processed_ms) - arg_min(event_time_ms, (processed_ms, seq)) AS first_lag_ms,
+  count(*) AS deliveries,
+  count(DISTINCT updated_ms) AS revisions
+FROM routed_deliveries WHERE route IN ('dead', 'accepted') GROUP BY quake_id
+"""

@@ -145,3 +145,15 @@ def repeated_acknowledgements(acks: DataFrame, dead: DataFrame) -> DataFrame:
     return per_msg.join(ids, "message_id", "left").select(
         "message_id", "acks", "first_acked_ms", "last_acked_ms", "actions", F.coalesce("present", F.lit(False)).alias("present")
     )
+
+
+# DuckDB statement over the landed replay_acks and dead_letters tables.
+REPEATED_ACKNOWLEDGEMENTS_SQL = """
+SELECT a.message_id, a.acks, a.first_acked_ms, a.last_acked_ms, a.actions,
+  a.message_id IN (SELECT message_id FROM dead_letters) AS present
+FROM (
+  SELECT message_id, count(*) AS acks, min(acked_ms) AS first_acked_ms, max(acked_ms) AS last_acked_ms,
+    array_to_string(list_sort(list_distinct(list(action))), ',') AS actions
+  FROM replay_acks GROUP BY message_id HAVING count(*) >= 2
+) a
+"""

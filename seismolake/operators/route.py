@@ -193,3 +193,57 @@ def flatten_stream(routed: DataFrame) -> DataFrame:
             "seq", *env.FLAT_COLUMNS, F.lit("stream").alias("pipeline_type"), "dt", "hour"
         )
     )
+
+
+# DuckDB statement of the router, over the landed stream_records table: one
+# row per distinct seq with its decoded fields, route and alert flag. Other
+# reference statements over routed deliveries start with this WITH clause.
+ROUTED_DELIVERIES_SQL = """
+WITH recs AS (SELECT DISTINCT seq, key, data, processed_ms FROM stream_records),
+txt AS (SELECT *, try(decode(from_base64(data))) AS text0 FROM recs),
+chk AS (
+  SELECT *, text0 IS NOT NULL AND coalesce(try(json_valid(text0)), false)
+         AND coalesce(try(json_type(text0)) = 'OBJECT', false) AS ok
+  FROM txt
+),
+fld AS (
+  SELECT seq, key, data, processed_ms, ok,
+    CASE WHEN ok THEN text0 END AS payload,
+    CASE WHEN ok THEN json_extract_string(text0, '$.feature.id') END AS quake_id,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(text0, '$.feature.properties.mag') AS DOUBLE) END AS mag0,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(text0, '$.feature.properties.updated') AS DECIMAL(38, 6)) END AS upd0,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(text0, '$.feature.properties.time') AS DECIMAL(38, 6)) END AS time0,
+    CASE WHEN ok THEN json_extract_string(text0, '$.feature.properties.net') END AS net
+  FROM chk
+),
+deliveries AS (
+  SELECT seq, key, data, processed_ms, ok, payload, quake_id, net,
+    CASE WHEN isnan(mag0) THEN NULL ELSE mag0 END AS mag,
+    CASE WHEN upd0 = floor(upd0) THEN CAST(upd0 AS BIGINT) END AS updated_ms,
+    CASE WHEN time0 = floor(time0) THEN CAST(time0 AS BIGINT) END AS event_time_ms,
+    strftime(epoch_ms(processed_ms), '%Y-%m-%d') AS dt,
+    CAST(hour(epoch_ms(processed_ms)) AS VARCHAR) AS hour
+  FROM fld
+),
+routed AS (
+  SELECT *,
+    CASE WHEN NOT ok THEN 'malformed'
+         WHEN quake_id IS NULL OR quake_id = '' THEN 'dropped'
+         WHEN mag IS NOT NULL AND mag < 1 THEN 'dead'
+         ELSE 'accepted' END AS route
+  FROM deliveries
+),
+routed_deliveries AS (
+  SELECT *, route = 'accepted' AND coalesce(mag >= 4.5, false) AS alert FROM routed
+)
+"""
+
+STREAM_ROUTE_SQL = ROUTED_DELIVERIES_SQL + """
+SELECT seq, processed_ms, quake_id, mag, route, alert, dt, hour FROM routed_deliveries
+"""
+
+NOISE_DEAD_LETTERS_SQL = ROUTED_DELIVERIES_SQL + """
+SELECT 'low_magnitude_noise' AS reason, quake_id, mag AS magnitude, payload, seq AS message_id,
+       processed_ms, CAST(NULL AS VARCHAR) AS raw_data
+FROM routed_deliveries WHERE route = 'dead'
+"""
