@@ -87,6 +87,27 @@ def read_keyed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(f"{ddl}, batch STRING").parquet(path).drop("batch")
 
 
+def write_hourly_batch(df: DataFrame, path: str, batch: int | str) -> None:
+    """Write one batch of an hour-partitioned log under dt=/hour=/batch=; a rerun replaces itself."""
+    out = df.withColumn("batch", F.lit(str(batch))).repartition("dt", "hour")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", "hour", "batch").parquet(path)
+
+
+def read_hourly_batches(spark: SparkSession, path: str, ddl: str, hours: list[tuple[str, str]]) -> DataFrame:
+    """All batches of the given (dt, hour) partitions of an hour-partitioned log.
+
+    ``ddl`` declares the data columns and dt, hour; the predicates on the
+    partition columns prune the scan to the listed hour folders.
+    """
+    days = sorted({d for d, _ in hours})
+    hour_values = sorted({h for _, h in hours})
+    pairs = F.lit(False)
+    for d, h in hours:
+        pairs = pairs | ((F.col("dt") == d) & (F.col("hour") == h))
+    df = spark.read.schema(f"{ddl}, batch STRING").parquet(path)
+    return df.where(F.col("dt").isin(days) & F.col("hour").isin(hour_values) & pairs).drop("batch")
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a state snapshot to its own new folder; an existing snapshot is never rewritten."""
     df.write.mode("errorifexists").parquet(path)
