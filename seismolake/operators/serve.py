@@ -84,6 +84,17 @@ def serving_view(batch: DataFrame, stream: DataFrame) -> DataFrame:
     return view_projection(batch).unionByName(view_projection(stream))
 
 
+def objects_in_days(objects: DataFrame, start: str, end: str) -> DataFrame:
+    """Serving objects whose path lies in day folders ``start``..``end``, as a path range.
+
+    A range on the path string is pushed into the Parquet scan of the
+    object listing, so row groups outside the days are skipped unread.
+    """
+    lo = f"serving/dt={start}/"
+    hi = f"serving/dt={end}0"
+    return objects.where((F.col("file_path") >= lo) & (F.col("file_path") < hi))
+
+
 def projected_scan(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Stream-table rows of days ``start``..``end`` (inclusive) and hours 0..23.
 
