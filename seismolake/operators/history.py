@@ -9,6 +9,7 @@ equi-joins on a 3-D grid of epicentres (see :mod:`seismolake.functions.geo`).
 
 from __future__ import annotations
 
+import itertools
 import math
 import unicodedata
 
@@ -178,65 +179,197 @@ def foreshock_counts(
     )
 
 
-def link_pairs(newest: DataFrame, radius_km: float, window_ms: int) -> DataFrame:
-    """Pairs (a < b) of events within ``radius_km`` and ``window_ms`` of each other."""
-    edge = geo.grid_edge(radius_km)
+def _cell_bounds(prefix: str = "") -> list[str]:
+    return [f"{prefix}{c}_{side}" for c in ("x", "y", "z", "t") for side in ("lo", "hi")]
+
+
+def _box(prefix: str, side: str) -> list[Column]:
+    return [F.col(f"{prefix}{c}_{side}") for c in ("x", "y", "z")]
+
+
+def clique_cells(newest: DataFrame, radius_km: float, window_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Located events keyed by clique cell, and one row per clique cell.
+
+    A clique cell is a fine spatial cell (:func:`geo.clique_edge`) and a time
+    bucket of ``window_ms``: any two of its events are within ``radius_km``
+    and ``window_ms`` of each other. A cell row carries its smallest
+    quake_id (``gid``), its event count and the bounds of its events in
+    x, y, z and time.
+    """
+    edge = geo.clique_edge(radius_km)
+    x, y, z = geo.cartesian(F.col("lat"), F.col("lon"))
     pts = _located(newest).select(
-        F.col("quake_id").alias("id"),
-        "lat",
-        "lon",
-        F.col("event_time_ms").alias("t"),
-        geo.cell_struct(F.col("lat"), F.col("lon"), edge).alias("cell"),
-        F.floor(F.col("event_time_ms") / F.lit(window_ms)).cast("long").alias("tb"),
+        F.col("quake_id").alias("id"), "lat", "lon", F.col("event_time_ms").alias("t"), x.alias("x"), y.alias("y"), z.alias("z")
+    )
+    key = F.struct(
+        F.floor(F.col("x") / edge).alias("fx"),
+        F.floor(F.col("y") / edge).alias("fy"),
+        F.floor(F.col("z") / edge).alias("fz"),
+        F.floor(F.col("t") / F.lit(window_ms)).cast("long").alias("tb"),
     )
-    probes = pts.select(
-        F.col("id").alias("a"),
-        F.col("lat").alias("a_lat"),
-        F.col("lon").alias("a_lon"),
-        F.col("t").alias("a_t"),
-        F.explode(geo.neighbour_cells(F.col("cell"))).alias("cell"),
-        F.col("tb").alias("_tb"),
+    pts = pts.withColumn("key", key)
+    bounds = [
+        (F.min if side == "lo" else F.max)(c).alias(f"{c}_{side}") for c in ("x", "y", "z", "t") for side in ("lo", "hi")
+    ]
+    cells = pts.groupBy("key").agg(F.min("id").alias("gid"), F.count("*").alias("n"), *bounds)
+    return pts, cells
+
+
+def cell_links(pts: DataFrame, cells: DataFrame, radius_km: float, window_ms: int) -> DataFrame:
+    """Pairs (gid, other_gid) of clique cells holding at least one linked pair of events.
+
+    Candidate cells come from a coarse grid twice the clique edge (each
+    cell looks at the 27 coarse cells and 3 time buckets around it). The
+    cell bounds then settle most candidates: too far apart in space or time
+    means no link, entirely within reach means every pair links. For the
+    rest, each event of the smaller cell is settled against the other
+    cell's bounds the same way, and only what remains is looked up with a
+    semi join, which stops at the first linked event. No pair of events is
+    ever materialised, so a dense swarm costs at most one lookup per event
+    and unsettled neighbour cell.
+    """
+    reach = geo.chord_km(radius_km)
+    far, near = reach * (1 + geo.BOUND_SLACK), reach * (1 - geo.BOUND_SLACK)
+    window = F.lit(window_ms)
+    coarse = F.struct(
+        F.floor(F.col("key.fx") / 2).alias("cx"),
+        F.floor(F.col("key.fy") / 2).alias("cy"),
+        F.floor(F.col("key.fz") / 2).alias("cz"),
+        F.col("key.tb").alias("tb"),
+    )
+    around = [
+        F.struct(
+            (F.col("_c.cx") + dx).alias("cx"),
+            (F.col("_c.cy") + dy).alias("cy"),
+            (F.col("_c.cz") + dz).alias("cz"),
+            (F.col("_c.tb") + dt).alias("tb"),
+        )
+        for dx, dy, dz in itertools.product((-1, 0, 1), repeat=3)
+        for dt in (-1, 0, 1)
+    ]
+    probes = cells.withColumn("_c", coarse).select("key", "gid", "n", *_cell_bounds(), F.explode(F.array(*around)).alias("coarse"))
+    targets = cells.withColumn("_c", coarse).select(
+        F.col("key").alias("o_key"),
+        F.col("gid").alias("o_gid"),
+        F.col("n").alias("o_n"),
+        *[F.col(c).alias(f"o_{c}") for c in _cell_bounds()],
+        F.col("_c").alias("coarse"),
+    )
+    cand = probes.join(targets, "coarse").where(F.col("gid") < F.col("o_gid"))
+    gap = geo.box_gap_km(_box("", "lo"), _box("", "hi"), _box("o_", "lo"), _box("o_", "hi"))
+    span = geo.box_span_km(_box("", "lo"), _box("", "hi"), _box("o_", "lo"), _box("o_", "hi"))
+    t_gap = F.greatest(F.lit(0), F.col("o_t_lo") - F.col("t_hi"), F.col("t_lo") - F.col("o_t_hi"))
+    t_span = F.greatest(F.col("o_t_hi") - F.col("t_lo"), F.col("t_hi") - F.col("o_t_lo"))
+    cand = cand.where((gap <= far) & (t_gap <= window))
+    settled = (span <= near) & (t_span <= window)
+    whole = cand.where(settled).select("gid", "o_gid")
+
+    # Probe from the smaller cell; the target side keeps its key and bounds.
+    swap = F.col("n") > F.col("o_n")
+
+    def pick(mine: str, other: str) -> Column:
+        return F.when(swap, F.col(other)).otherwise(F.col(mine))
+
+    open_pairs = cand.where(~settled).select(
+        "gid",
+        "o_gid",
+        pick("key", "o_key").alias("key"),
+        pick("o_key", "key").alias("t_key"),
+        *[pick(f"o_{c}", c).alias(f"t_{c}") for c in _cell_bounds()],
     )
-    probes = probes.withColumn("tb", F.explode(F.array(F.col("_tb") - 1, F.col("_tb"), F.col("_tb") + 1))).drop("_tb")
-    pairs = probes.join(pts, ["cell", "tb"]).where(
-        (F.col("a") < F.col("id"))
-        & (F.abs(F.col("a_t") - F.col("t")) <= window_ms)
-        & (geo.haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("lat"), F.col("lon")) <= radius_km)
+    pt = pts.select(
+        "key",
+        F.col("lat").alias("p_lat"),
+        F.col("lon").alias("p_lon"),
+        F.col("t").alias("p_t"),
+        F.col("x").alias("p_x"),
+        F.col("y").alias("p_y"),
+        F.col("z").alias("p_z"),
     )
-    return pairs.select("a", F.col("id").alias("b")).distinct()
+    per_event = pt.join(open_pairs, "key")
+    point = [F.col("p_x"), F.col("p_y"), F.col("p_z")]
+    e_gap = geo.box_gap_km(point, point, _box("t_", "lo"), _box("t_", "hi"))
+    e_span = geo.box_span_km(point, point, _box("t_", "lo"), _box("t_", "hi"))
+    e_t_gap = F.greatest(F.lit(0), F.col("t_t_lo") - F.col("p_t"), F.col("p_t") - F.col("t_t_hi"))
+    e_t_span = F.greatest(F.col("t_t_hi") - F.col("p_t"), F.col("p_t") - F.col("t_t_lo"))
+    per_event = per_event.where((e_gap <= far) & (e_t_gap <= window))
+    event_whole = per_event.where((e_span <= near) & (e_t_span <= window)).select("gid", "o_gid")
+    lookups = per_event.where(~((e_span <= near) & (e_t_span <= window)))
+    other = pts.select(F.col("key").alias("t_key"), "lat", "lon", "t")
+    linked = lookups.alias("p").join(
+        other.alias("q"),
+        (F.col("p.t_key") == F.col("q.t_key"))
+        & (F.abs(F.col("p.p_t") - F.col("q.t")) <= window)
+        & (geo.haversine_km(F.col("p.p_lat"), F.col("p.p_lon"), F.col("q.lat"), F.col("q.lon")) <= radius_km),
+        "left_semi",
+    )
+    return whole.union(event_whole).union(linked.select("gid", "o_gid")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach every neighbour above a vertex to the smallest of its closed neighbourhood."""
+    both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    out = both.join(low, "u").where(F.col("v") > F.col("u"))
+    return out.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every vertex with the smallest id of its component.
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach every vertex and its lower neighbours to the smallest of them."""
+    low = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
+    return moved.union(low.select("u", F.col("m").alias("v"))).distinct()
 
-    Min-label propagation over an edge list: each round, a vertex takes the
-    smallest label among itself and its neighbours. Each round's labels are
-    checkpointed (to the session's checkpoint folder) to cut lineage, and
-    the loop stops when no label changes; only a count reaches the driver.
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Every vertex has at most one lower neighbour, and lower neighbours have none."""
+    if not edges.groupBy("u").count().where(F.col("count") > 1).isEmpty():
+        return False
+    return edges.select("v").join(edges.select(F.col("u").alias("v")), "v", "left_semi").isEmpty()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex (column ``id``) with the smallest id of its component.
+
+    ``edges`` has columns ``a`` and ``b``. The large-star and small-star
+    rewrites alternate until every component is a star around its smallest
+    vertex (Kiveris et al., "Connected Components in MapReduce and Beyond",
+    2014), which takes O(log^2 n) rounds whatever the component diameter.
+    Each rewrite is checkpointed to the session's checkpoint folder to cut
+    lineage; per round only two emptiness checks reach the driver.
     """
-    und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.checkpoint(eager=True)
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
-        best = offers.groupBy("id").agg(F.min("label").alias("offer"))
-        nxt = labels.join(best, "id", "left").select("id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
+    e = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(F.col("u") != F.col("v"))
+    e = e.distinct().checkpoint(eager=True)
+    while not _is_star_forest(e):
+        e = _large_star(e).checkpoint(eager=True)
+        e = _small_star(e).checkpoint(eager=True)
+    parent = e.select(F.col("u").alias("id"), F.col("v").alias("label"))
+    return vertices.join(parent, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
 def event_clusters(newest: DataFrame, radius_km: float = 50.0, window_ms: int = rules.DAY_MS) -> DataFrame:
-    """Space-time clusters of events as connected components of the link relation."""
-    vertices = _located(newest).select(F.col("quake_id").alias("id"))
-    labels = connected_components(vertices, link_pairs(newest, radius_km, window_ms))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("quake_id"), F.col("label").alias("cluster_id"), "cluster_size"
+    """Space-time clusters: connected components of "within radius_km and window_ms".
+
+    Clique cells (:func:`clique_cells`) are the vertices, linked by
+    :func:`cell_links`; an event's cluster is its cell's component, named by
+    the smallest quake_id in it. Cluster sizes are summed per cell, so no
+    per-event row meets a per-cluster aggregate. Events with a time but no
+    location link to nothing and are clusters of one.
+    """
+    pts, cells = clique_cells(newest, radius_km, window_ms)
+    cells = cells.checkpoint(eager=True)
+    links = cell_links(pts, cells, radius_km, window_ms).select(F.col("gid").alias("a"), F.col("o_gid").alias("b"))
+    labels = connected_components(cells.select(F.col("gid").alias("id")), links)
+    per_cell = cells.select("key", F.col("gid").alias("id"), "n").join(labels, "id")
+    sizes = per_cell.groupBy("label").agg(F.sum("n").alias("cluster_size"))
+    per_cell = per_cell.join(sizes, "label").select("key", "label", "cluster_size")
+    located = pts.select("id", "key").join(per_cell, "key").select(
+        F.col("id").alias("quake_id"), F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
     )
+    unplaced = newest.where(
+        F.col("event_time_ms").isNotNull() & (F.col("lat").isNull() | F.col("lon").isNull())
+    ).select("quake_id", F.col("quake_id").alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size"))
+    return located.unionByName(unplaced)
 
 
 # DuckDB statements over the landed curated_history table. NEWEST_REVISIONS_SQL
