@@ -145,7 +145,9 @@ def foreshock_counts(
 
     Mainshocks are probed against a grid of all events keyed by (cell,
     time bucket); only the selective mainshock side is replicated to the 27
-    neighbour cells and 2 time buckets.
+    neighbour cells and 2 time buckets. The events stream through the join
+    and the probes are the side held per key (or broadcast, when adaptive
+    execution measures them small), so a crowded cell is never buffered.
     """
     edge = geo.grid_edge(radius_km)
     ev = _located(newest).select(
@@ -167,7 +169,7 @@ def foreshock_counts(
         F.floor(F.col("event_time_ms") / F.lit(window_ms)).cast("long").alias("_tb"),
     )
     probes = probes.withColumn("tb", F.explode(F.array(F.col("_tb") - 1, F.col("_tb")))).drop("_tb")
-    hits = probes.join(ev, ["cell", "tb"]).where(
+    hits = ev.join(probes, ["cell", "tb"]).where(
         (F.col("f_id") != F.col("quake_id"))
         & (F.col("f_t") >= F.col("event_time_ms") - F.lit(window_ms))
         & (F.col("f_t") < F.col("event_time_ms"))
