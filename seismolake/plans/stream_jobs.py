@@ -69,7 +69,7 @@ def hourly_route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state per event, written as a keyed snapshot and read back."""
     path = f"{session.run_folder(spark, 'latest-state')}/snapshot"
-    zones.write_snapshot(state.latest_state(routed(spark, data_dir)).repartition("quake_id"), path)
+    zones.write_snapshot(state.latest_state(routed(spark, data_dir)), path)
     return spark.read.schema("quake_id STRING, updated_at BIGINT, payload STRING").parquet(path)
 
 

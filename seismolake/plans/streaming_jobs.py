@@ -2,7 +2,9 @@
 
 Each job lands the stream records into a fresh stream log as segments in
 arrival order, then runs a checkpointed Structured Streaming query over it
-in several micro-batches and returns the stored result.
+in several micro-batches and returns the stored result. A run's
+micro-batch byte budget splits what the log holds into about as many
+batches as it has segments (see :func:`router.batch_bytes`).
 """
 
 from __future__ import annotations
@@ -30,9 +32,11 @@ def latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tables.stream_records(spark, data_dir).checkpoint(eager=True)
     cut = records.approxQuantile("processed_ms", [0.5], 0.01)[0]
     router.land_segments(records.where(F.col("processed_ms") <= cut), log_dir, SEGMENTS // 2)
-    router.start_latest_state(spark, log_dir, f"{folder}/out").awaitTermination()
+    budget = router.batch_bytes(spark, log_dir, SEGMENTS // 2)
+    router.start_latest_state(spark, log_dir, f"{folder}/out", budget).awaitTermination()
     router.land_segments(records.where(F.col("processed_ms") > cut), log_dir, SEGMENTS // 2)
-    router.start_latest_state(spark, log_dir, f"{folder}/out").awaitTermination()
+    budget = router.batch_bytes(spark, log_dir, SEGMENTS)
+    router.start_latest_state(spark, log_dir, f"{folder}/out", budget).awaitTermination()
     return router.read_stream_state(spark, f"{folder}/out")
 
 
@@ -40,7 +44,8 @@ def alerts_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per arrival hour from a checkpointed streaming aggregate."""
     folder = session.run_folder(spark, "alerts-per-hour")
     log_dir = _land(spark, data_dir, folder)
-    router.start_alerts_per_hour(spark, log_dir, f"{folder}/out").awaitTermination()
+    budget = router.batch_bytes(spark, log_dir, SEGMENTS)
+    router.start_alerts_per_hour(spark, log_dir, f"{folder}/out", budget).awaitTermination()
     return router.read_alerts_per_hour(spark, f"{folder}/out")
 
 
@@ -62,8 +67,9 @@ def route_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tables.stream_records(spark, data_dir).checkpoint(eager=True)
     cut = records.approxQuantile("processed_ms", [0.5], 0.01)[0]
     router.land_segments(records.where(F.col("processed_ms") <= cut), log_dir, SEGMENTS // 2)
-    router.start_router(spark, log_dir, sinks).awaitTermination()
+    router.start_router(spark, log_dir, sinks, router.batch_bytes(spark, log_dir, SEGMENTS // 2)).awaitTermination()
     router.land_segments(records.where(F.col("processed_ms") > cut), log_dir, SEGMENTS // 2)
+    budget = router.batch_bytes(spark, log_dir, SEGMENTS)
     failed: list[int] = []
 
     def fail_once(batch_id: int, sink: str) -> None:
@@ -71,13 +77,13 @@ def route_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             failed.append(batch_id)
             raise InjectedFailure(f"injected failure after {sink} of batch {batch_id}")
 
-    query = router.start_router(spark, log_dir, sinks, fail_after=fail_once)
+    query = router.start_router(spark, log_dir, sinks, budget, fail_after=fail_once)
     try:
         query.awaitTermination()
     except Exception:
         if not failed:
             raise
-    router.start_router(spark, log_dir, sinks).awaitTermination()
+    router.start_router(spark, log_dir, sinks, budget).awaitTermination()
     outputs = router.router_outputs(spark, sinks)
     counts = None
     for name, df in outputs.items():

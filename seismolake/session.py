@@ -15,14 +15,18 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Settings every job relies on: UTC clocks and adaptive execution, which
-# coalesces small shuffle partitions and splits skewed join partitions.
+# Settings every job relies on: UTC clocks, adaptive execution (which
+# coalesces small shuffle partitions and splits skewed join partitions) and
+# streaming state kept in RocksDB on local disk rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

@@ -8,6 +8,11 @@
 Hour-partitioned zones are written with dynamic partition overwrite, so a
 write replaces exactly the hours it touches and a rerun of the same write
 leaves the same rows. Every folder is given by the caller.
+
+Before a partitioned write the rows are rebalanced on the partition
+columns: each hour is gathered into few files, and adaptive execution
+splits an hour that holds far more rows than the others across several
+write tasks instead of leaving it to one.
 """
 
 from __future__ import annotations
@@ -18,13 +23,18 @@ from pyspark.sql import functions as F
 from seismolake.operators import curate, serve
 
 
+def clustered(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows gathered by ``cols`` for a partitioned write, skewed values split by adaptive execution."""
+    return df.hint("rebalance", *cols)
+
+
 def _overwrite_hours(df: DataFrame):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", "hour")
 
 
 def write_raw_zone(rows: DataFrame, path: str) -> None:
     """Write (dt, hour, payload) rows as text lines under dt=/hour= folders, replacing touched hours."""
-    out = rows.select(F.col("payload").alias("value"), "dt", "hour").repartition("dt", "hour")
+    out = rows.select(F.col("payload").alias("value"), "dt", "hour").transform(clustered, "dt", "hour")
     _overwrite_hours(out).text(path)
 
 
@@ -36,7 +46,7 @@ def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
 def write_serving_zone(rows: DataFrame, path: str) -> None:
     """Write flat serving rows as JSON (null fields written out) under dt=/hour= folders."""
     cols = serve.STREAM_TABLE_COLUMNS
-    out = rows.select(*cols).repartition("dt", "hour")
+    out = rows.select(*cols).transform(clustered, "dt", "hour")
     _overwrite_hours(out).option("ignoreNullFields", "false").json(path)
 
 
@@ -67,13 +77,13 @@ def repair_partitions(spark: SparkSession, table: str) -> None:
 
 def append_curated(rows: DataFrame, path: str) -> None:
     """Append curated rows as Parquet, one write task per touched partition."""
-    out = rows.select(*curate.CURATED_COLUMNS).repartition("dt", "hour")
+    out = rows.select(*curate.CURATED_COLUMNS).transform(clustered, "dt", "hour")
     out.write.mode("append").partitionBy("dt", "hour").parquet(path)
 
 
 def replace_curated(rows: DataFrame, path: str) -> None:
     """Write a complete curated history to a new folder (readers switch to it afterwards)."""
-    out = rows.select(*curate.CURATED_COLUMNS).repartition("dt", "hour")
+    out = rows.select(*curate.CURATED_COLUMNS).transform(clustered, "dt", "hour")
     out.write.mode("errorifexists").partitionBy("dt", "hour").parquet(path)
 
 
@@ -89,7 +99,7 @@ def read_keyed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 def write_hourly_batch(df: DataFrame, path: str, batch: int | str) -> None:
     """Write one batch of an hour-partitioned log under dt=/hour=/batch=; a rerun replaces itself."""
-    out = df.withColumn("batch", F.lit(str(batch))).repartition("dt", "hour")
+    out = df.withColumn("batch", F.lit(str(batch))).transform(clustered, "dt", "hour")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", "hour", "batch").parquet(path)
 
 

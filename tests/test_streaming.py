@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ def test_alerts_per_hour_stream_equals_brute_force(spark, sf001):
     assert got == want
 
 
+def list_batches(path):
+    return [p for p in os.listdir(path) if p.startswith("batch=")]
+
+
 def test_router_restart_after_failure_matches_batch(spark, sf001):
     folder = session.run_folder(spark, "router-test")
     log_dir = f"{folder}/log"
@@ -40,8 +45,9 @@ def test_router_restart_after_failure_matches_batch(spark, sf001):
     records = tables.stream_records(spark, sf001)
     cut = records.approxQuantile("processed_ms", [0.5], 0.01)[0]
     router.land_segments(records.where(F.col("processed_ms") <= cut), log_dir, 3)
-    router.start_router(spark, log_dir, sinks).awaitTermination()
+    router.start_router(spark, log_dir, sinks, router.batch_bytes(spark, log_dir, 3)).awaitTermination()
     router.land_segments(records.where(F.col("processed_ms") > cut), log_dir, 3)
+    budget = router.batch_bytes(spark, log_dir, 6)
     calls = []
 
     def fail_between_sinks(batch_id, sink):
@@ -50,10 +56,11 @@ def test_router_restart_after_failure_matches_batch(spark, sf001):
             raise RuntimeError("made-up failure for the test")
 
     try:
-        router.start_router(spark, log_dir, sinks, fail_after=fail_between_sinks).awaitTermination()
+        router.start_router(spark, log_dir, sinks, budget, fail_after=fail_between_sinks).awaitTermination()
     except Exception:
         assert calls
-    router.start_router(spark, log_dir, sinks).awaitTermination()
+    router.start_router(spark, log_dir, sinks, budget).awaitTermination()
+    assert len(list_batches(f"{folder}/out/dead_letters")) >= 4
 
     routed = route.route_records(records)
     out = router.router_outputs(spark, sinks)
