@@ -33,6 +33,8 @@ def epicenter_zones(newest: DataFrame, k: int = 8, seed: int = 7, max_iter: int
     zone centre and the great-circle distance to it.
     """
     pts = _unit_vector(newest.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+    # Each k-means iteration and the final assignment read the points: checkpoint them once.
+    pts = pts.select("quake_id", "lat", "lon", "mag", "_x", "_y", "_z").checkpoint(eager=True)
     feats = VectorAssembler(inputCols=["_x", "_y", "_z"], outputCol="_v").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_v", predictionCol="zone").fit(feats)
     centres = model.clusterCenters()
@@ -84,31 +86,38 @@ def held_out(quake_id: F.Column, test_share: float = 0.2, seed: int = 11) -> F.C
 def magnitude_revision_model(routed: DataFrame, newest: DataFrame) -> DataFrame:
     """Predict each event's final curated magnitude from its first delivered revision.
 
-    A linear model on the first magnitude, depth, delivery lag and network
-    (one-hot) is fitted on a hash-chosen 80 % of events; every event gets a
-    prediction and a ``held_out`` flag, so accuracy is measured on events
-    the model never saw. The baseline is the first magnitude itself.
+    The model learns the revision (final minus first magnitude) from the
+    first magnitude, the depth (clamped to -10..700 km), the log of the
+    delivery lag and the network (one-hot). Most revisions are zero and a
+    few are large, so the fit uses a Huber loss, which follows the bulk and
+    is not dragged by the rare large corrections. It is fitted on a
+    hash-chosen 80 % of events; every event gets a prediction and a
+    ``held_out`` flag, so accuracy is measured on events the model never
+    saw. The baseline is the first magnitude itself (a revision of zero).
     """
     data = first_revisions(routed).join(
         newest.select("quake_id", F.col("mag").alias("final_mag")), "quake_id"
     ).where(F.col("final_mag").isNotNull())
     data = data.withColumns(
         {
-            "first_depth_km": F.coalesce("first_depth_km", F.lit(0.0)),
-            "first_lag_min": F.coalesce("first_lag_min", F.lit(0.0)),
+            "_depth": F.least(F.greatest(F.coalesce("first_depth_km", F.lit(0.0)), F.lit(-10.0)), F.lit(700.0)),
+            "_log_lag": F.log1p(F.greatest(F.coalesce("first_lag_min", F.lit(0.0)), F.lit(0.0))),
+            "_revision": F.col("final_mag") - F.col("first_mag"),
             "held_out": held_out(F.col("quake_id")),
         }
     )
+    # One row per event, read by every pipeline stage and by the scoring:
+    # checkpoint it so the stream is decoded once, not once per pass.
+    data = data.checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="network", outputCol="_net_idx", handleInvalid="keep"),
             OneHotEncoder(inputCols=["_net_idx"], outputCols=["_net_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["first_mag", "first_depth_km", "first_lag_min", "_net_vec"], outputCol="_features"),
-            LinearRegression(featuresCol="_features", labelCol="final_mag", predictionCol="predicted_mag", regParam=0.01),
+            VectorAssembler(inputCols=["first_mag", "_depth", "_log_lag", "_net_vec"], outputCol="_features"),
+            LinearRegression(featuresCol="_features", labelCol="_revision", predictionCol="_predicted_revision", loss="huber"),
         ]
     )
     model = pipeline.fit(data.where(~F.col("held_out")))
     scored = model.transform(data)
-    return scored.select(
-        "quake_id", "network", "first_mag", "final_mag", F.col("predicted_mag").cast("double").alias("predicted_mag"), "held_out"
-    )
+    predicted = (F.col("first_mag") + F.col("_predicted_revision")).cast("double")
+    return scored.select("quake_id", "network", "first_mag", "final_mag", predicted.alias("predicted_mag"), "held_out")
