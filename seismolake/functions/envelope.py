@@ -42,6 +42,11 @@ def parse_object(text: Column | str, ddl: str = ENVELOPE_DDL) -> Column:
     return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
 
 
+def parse_document(text: Column | str) -> Column:
+    """Any JSON document as one VARIANT, bare NaN / Infinity accepted; null when not JSON."""
+    return F.from_json(_col(text), "variant", {"allowNonNumericNumbers": "true"})
+
+
 def vget(v: Column, path: str, type_: str) -> Column:
     """Field at a JSON path inside a VARIANT, cast to ``type_``; null on absence or mismatch."""
     return F.try_variant_get(v, path, type_)

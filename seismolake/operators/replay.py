@@ -62,7 +62,7 @@ def triage(scanned: DataFrame) -> DataFrame:
 
 def republish_key(payload: Column) -> Column:
     """The payload's feature id when it is a non-empty string, else the replay key."""
-    v = F.try_parse_json(payload)
+    v = env.parse_document(payload)
     fid = env.vget(v, "$.feature.id", "string")
     is_text = env.vtype(v, "$.feature.id") == "STRING"
     return F.when(F.coalesce(is_text & (fid != ""), F.lit(False)), fid).otherwise(F.lit(rules.REPLAY_KEY))

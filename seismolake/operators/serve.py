@@ -204,7 +204,7 @@ def side_overlap(view: DataFrame) -> DataFrame:
 
 def state_curated_drift(state: DataFrame, history: DataFrame) -> DataFrame:
     """Events whose stored state carries another revision than the curated history's newest."""
-    payload = F.try_parse_json(F.col("payload"))
+    payload = env.parse_document("payload")
     s = state.select("quake_id", env.integral_long(payload, "$.feature.properties.updated").alias("state_updated_ms"))
     c = history.groupBy("quake_id").agg(F.max("updated_ms").alias("curated_updated_ms"))
     j = s.join(c, "quake_id")
