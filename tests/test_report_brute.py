@@ -302,3 +302,128 @@ def test_republish_key_reads_payloads_with_bare_nan(spark):
     df = spark.createDataFrame(rows, "payload string")
     got = [r.k for r in df.select(replay.republish_key(F.col("payload")).alias("k")).collect()]
     assert got == ["ab", "replay", "replay", "replay"]
+
+
+# ---------- inventory, quality, serving zone and reroute ----------
+
+
+def _json_type(v):
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, bool):
+        return "boolean"
+    if v is None:
+        return "null"
+    return "number"
+
+
+def _walk(v, path, seen):
+    if path:
+        seen.add((path, _json_type(v)))
+    if isinstance(v, dict):
+        for k, x in v.items():
+            _walk(x, f"{path}.{k}" if path else k, seen)
+    elif isinstance(v, list):
+        for x in v:
+            _walk(x, f"{path}[]", seen)
+
+
+def test_raw_field_inventory(spark, case):
+    data_dir, _ = case
+    counts = defaultdict(int)
+    bodies = duckdb.sql(f"SELECT body FROM read_parquet('{data_dir}/raw_archive.parquet')").fetchall()
+    for (body,) in bodies:
+        try:
+            doc = json.loads(body) if body is not None else None
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict):
+            counts[("", "invalid")] += 1
+            continue
+        seen = set()
+        _walk(doc, "", seen)
+        for k in seen:
+            counts[k] += 1
+    got = {(r.path, r.json_type): r.rows for r in curation_jobs.raw_field_inventory(spark, data_dir).collect()}
+    assert got == dict(counts)
+
+
+def test_feature_quality_report(spark, case):
+    data_dir, ds = case
+    per = defaultdict(lambda: [0] * 7)
+    for d in ds:
+        p = per[d["dt"]]
+        p[0] += 1
+        if not d["ok"]:
+            p[1] += 1
+            continue
+        f = d["feature"] if isinstance(d["feature"], dict) else {}
+        props = f.get("properties") if isinstance(f.get("properties"), dict) else {}
+        geom = f.get("geometry")
+        coords = geom.get("coordinates") if isinstance(geom, dict) else None
+        p[2] += d["quake_id"] in (None, "")
+        p[3] += d["mag"] is None
+        p[4] += isinstance(props.get("mag"), str)
+        bad = (
+            not isinstance(geom, dict)
+            or not isinstance(coords, list)
+            or len(coords) < 3
+            or d["lat"] is None
+            or not -90 <= d["lat"] <= 90
+            or d["lon"] is None
+            or not -180 <= d["lon"] <= 180
+        )
+        p[5] += bad
+        p[6] += props.get("updated") is None
+    got = {
+        r.dt: [r.deliveries, r.undecodable, r.missing_id, r.null_mag, r.text_mag, r.bad_coordinates, r.null_updated]
+        for r in stream_jobs.feature_quality_report(spark, data_dir).collect()
+    }
+    assert got == dict(per)
+
+
+def test_serving_stream_write_holds_flat_hourly_winners(spark, case):
+    data_dir, ds = case
+    winners = {}
+    for d in ds:
+        if d["route"] != "accepted":
+            continue
+        k = (d["dt"], d["hour"], d["quake_id"])
+        if k not in winners or (d["processed_ms"], d["seq"]) > (winners[k]["processed_ms"], winners[k]["seq"]):
+            winners[k] = d
+    flat = ["quake_id", "mag", "place", "title", "event_time_ms", "updated_ms", "lon", "lat", "depth_km"]
+    want = {
+        k: (*[d[c] if c not in ("place", "title") or d[c] is None or isinstance(d[c], str) else json.dumps(d[c]) for c in flat], "stream")
+        for k, d in winners.items()
+    }
+    got = {
+        (r.dt, r.hour, r.quake_id): (*[r[c] for c in flat], r.pipeline_type)
+        for r in stream_jobs.serving_stream_write(spark, data_dir).collect()
+    }
+    assert got == want
+
+
+def test_replay_reroute(spark, case):
+    from seismolake.plans import replay_jobs
+
+    data_dir, _ = case
+    republished = replay_jobs.replay_republish(spark, data_dir).collect()
+    want = {}
+    for r in republished:
+        doc = json.loads(r.payload)
+        feature = doc.get("feature") if isinstance(doc.get("feature"), dict) else {}
+        f = brute.flat(feature, integral=True)
+        if f["quake_id"] in (None, ""):
+            route_name = "dropped"
+        elif f["mag"] is not None and f["mag"] < 1:
+            route_name = "dead"
+        else:
+            route_name = "accepted"
+        alert = route_name == "accepted" and f["mag"] is not None and f["mag"] >= 4.5
+        want[r.message_id] = (f["quake_id"], f["mag"], route_name, alert)
+    got = {r.message_id: (r.quake_id, r.mag, r.route, r.alert) for r in replay_jobs.replay_reroute(spark, data_dir).collect()}
+    assert got == want
