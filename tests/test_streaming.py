@@ -64,11 +64,41 @@ def test_router_restart_after_failure_matches_batch(spark, sf001):
 
     routed = route.route_records(records)
     out = router.router_outputs(spark, sinks)
-    dead = {tuple(r) for r in out["dead_letters"].collect()}
-    assert dead == {tuple(r) for r in route.dead_letters(routed).collect()}
-    assert {tuple(r) for r in out["latest_state"].collect()} == {tuple(r) for r in state.latest_state(routed).collect()}
-    raw = {(r.dt, r.hour, r.value) for r in out["raw_archive"].collect()}
-    assert raw == {(r.dt, r.hour, r.payload) for r in state.hourly_last_write(routed).collect()}
+
+    def bag(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert bag(out["dead_letters"]) == bag(route.dead_letters(routed))
+    assert bag(out["latest_state"]) == bag(state.latest_state(routed))
+    raw = sorted((r.dt, r.hour, r.value) for r in out["raw_archive"].collect())
+    assert raw == sorted((r.dt, r.hour, r.payload) for r in state.hourly_last_write(routed).collect())
     assert out["serving"].count() == len(raw)
-    alerts = {tuple(r) for r in out["alerts"].collect()}
-    assert alerts == {tuple(r) for r in route.significant_alerts(routed).collect()}
+    assert bag(out["alerts"]) == bag(route.significant_alerts(routed))
+
+
+def test_route_restart_counts_equal_batch_equivalents(spark, sf001):
+    counts = {r.output: r.rows for r in streaming_jobs.route_restart(spark, sf001).collect()}
+    routed = route.route_records(tables.stream_records(spark, sf001))
+    hourly = state.hourly_last_write(routed).count()
+    assert counts == {
+        "dead_letters": route.dead_letters(routed).count(),
+        "latest_state": state.latest_state(routed).count(),
+        "raw_archive": hourly,
+        "serving": hourly,
+        "alerts": route.significant_alerts(routed).count(),
+    }
+
+
+def test_scheduled_full_run_outputs_add_up(spark, sf001):
+    from seismolake.plans import feed_jobs, full_run, serving_jobs
+
+    out = {(r.step, r.output): r.rows for r in full_run.scheduled_full_run(spark, sf001).collect()}
+    landed = tables.stream_records(spark, sf001).count()
+    fed = feed_jobs.feed_ingest(spark, sf001).count()
+    assert out[("ingest", "stream_log")] == landed + fed + out[("replay", "replay_republished")]
+    assert out[("replay", "replay_republished")] <= out[("replay", "replay_handled")]
+    curated = tables.curated_history(spark, sf001).count()
+    assert out[("curate", "curated_table")] == curated + out[("curate", "curated_appended")]
+    landed_stream_rows = serving_jobs.stream_table(spark, sf001).count()
+    assert out[("serve", "serving_view")] == out[("curate", "curated_table")] + out[("route", "serving")] + landed_stream_rows
+    assert out[("route", "serving")] == out[("route", "raw_archive")]
