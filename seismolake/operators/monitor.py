@@ -168,6 +168,31 @@ def delivery_lag_percentiles(routed: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
+def route_latency_by_network(routed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Feed freshness: approximate p50/p99 of arrival minus update time per network and arrival day.
+
+    Only accepted deliveries with a known update time count. The quantile
+    sketches merge map-side, so a network that carries most of the stream
+    is summarised in every task before the shuffle.
+    """
+    d = rt.distinct_deliveries(
+        rt.accepted(routed)
+        .where(F.col("updated_ms").isNotNull())
+        .select(
+            "seq",
+            F.col("net").alias("network"),
+            "dt",
+            (F.col("processed_ms") - F.col("updated_ms")).alias("latency_ms"),
+        )
+    )
+    q = F.percentile_approx(F.col("latency_ms").cast("double"), [0.5, 0.99], accuracy)
+    return d.groupBy("network", "dt").agg(
+        F.count("*").alias("n"), q.alias("q"), F.max("latency_ms").alias("max_latency_ms")
+    ).select(
+        "network", "dt", "n", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p99_ms"), "max_latency_ms"
+    )
+
+
 def magnitude_quantiles_approx(routed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate magnitude quantiles of accepted deliveries per network."""
     d = rt.distinct_deliveries(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seismolake import rules
 from seismolake.functions import envelope as env
 from seismolake.functions import timefmt
+from seismolake.operators import route as rt
 
 STREAM_TABLE_COLUMNS = env.FLAT_COLUMNS + ["pipeline_type", "dt", "hour"]
 STREAM_TABLE_DDL = (
@@ -245,3 +246,47 @@ def curated_partition_counts(table: DataFrame) -> DataFrame:
         F.count_distinct("quake_id").alias("events"),
         F.max("mag").alias("max_mag"),
     )
+
+
+def _digits_as_int(text: Column) -> Column:
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+
+
+def curated_coverage_gaps(routed: DataFrame, history: DataFrame) -> DataFrame:
+    """Arrival hours with accepted stream deliveries but no curated rows, to find missed curation runs.
+
+    Curated hour text can be zero-padded, so hours are compared as numbers;
+    curated rows whose hour is not a string of digits cover no hour. Both sides are
+    reduced to one row per (dt, hour) before the anti join, so the join
+    works on hour counts, not row counts.
+    """
+    acc = rt.distinct_deliveries(rt.accepted(routed).select("seq", "quake_id", "dt", "hour"))
+    stream_hours = acc.groupBy("dt", "hour").agg(
+        F.count("*").alias("deliveries"), F.count_distinct("quake_id").alias("events")
+    )
+    curated_hours = (
+        history.select(F.col("dt").alias("c_dt"), _digits_as_int(F.col("hour")).alias("c_hour"))
+        .where(F.col("c_dt").isNotNull() & F.col("c_hour").isNotNull())
+        .distinct()
+    )
+    covered = (stream_hours["dt"] == curated_hours["c_dt"]) & (
+        stream_hours["hour"].cast("int") == curated_hours["c_hour"]
+    )
+    return stream_hours.join(curated_hours, covered, "left_anti")
+
+
+# DuckDB statement of the coverage gaps, over the landed stream_records and
+# curated_history tables (see route.ROUTED_DELIVERIES_SQL).
+CURATED_COVERAGE_GAPS_SQL = rt.ROUTED_DELIVERIES_SQL + """,
+curated_hours AS (
+  SELECT DISTINCT dt AS c_dt,
+    CASE WHEN regexp_full_match(hour, '[0-9]+') THEN TRY_CAST(hour AS INTEGER) END AS c_hour
+  FROM curated_history
+)
+SELECT dt, hour, count(*) AS deliveries, count(DISTINCT quake_id) AS events
+FROM routed_deliveries r
+WHERE route = 'accepted' AND NOT EXISTS (
+  SELECT 1 FROM curated_hours c WHERE c.c_dt = r.dt AND c.c_hour = CAST(r.hour AS INTEGER)
+)
+GROUP BY dt, hour
+"""

@@ -147,6 +147,10 @@ def delivery_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.delivery_lag_percentiles(routed(spark, data_dir))
 
 
+def route_latency_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitor.route_latency_by_network(routed(spark, data_dir))
+
+
 def approx_distinct_events_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.approx_distinct_events_daily(routed(spark, data_dir))
 
