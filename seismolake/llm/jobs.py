@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.llm import licences, line_quality, mixing, packing, secrets, shingle_join, toxicity
+from seismolake.llm import class_model, cover_tree, licences, line_quality, main_text, mixing, packing, secrets, shingle_join, toxicity
 from seismolake.llm.tables import load
 
 
@@ -70,3 +70,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = packing.pack(load(spark, data_dir, "documents"))
     pieces = F.transform("pieces", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["part"].alias("part"), p["n_words"].alias("n_words")))
     return rows.withColumn("pieces", pieces)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a class-based bigram model; fold 1 is held out from learning."""
+    documents = load(spark, data_dir, "documents")
+    learn = F.coalesce(fold(F.col("doc_id")) != 1, F.lit(False))
+    rows = class_model.score_held_out(documents, learn)
+    held_out = F.coalesce(fold(F.col("doc_id")) == 1, F.lit(True)).alias("held_out")
+    return rows.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page with its length in characters."""
+    rows = main_text.main_texts(load(spark, data_dir, "pages"))
+    return rows.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding."""
+    return cover_tree.near_duplicates(load(spark, data_dir, "embeddings"))

@@ -65,8 +65,8 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first bytes of the words of one block; breaks: where rows begin."""
+def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first bytes and ends of the words of one block; breaks: where rows begin."""
     n = len(data)
     space = _separator()[data]
     before = np.ones(n + 1, bool)
@@ -80,32 +80,41 @@ def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     up, down = _powers(1 << max(16, int(n).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_values()[data] * up[:n], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start]), start
+    return mix((sums[end] - sums[start]) * down[start]), start, end
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of a string column in order, and the offsets of each row's words in them."""
+def words_and_endings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of a string column in order, hashes of the words' last three bytes, and the offsets of each row's words."""
     data, offsets = text_buffers(column)
-    hashes, starts = [], []
+    hashes, endings, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     at = 0
     while at < len(data):
         stop = min(len(data), at + CHUNK_BYTES)
         if stop < len(data):  # end a block at a row's end or else after a separator, never within a word
-            row = offsets[np.searchsorted(offsets, stop, "right") - 1]
+            row = int(offsets[np.searchsorted(offsets, stop, "right") - 1])
             if row > at:
-                stop = int(row)
+                stop = row
             else:
                 row_end = int(offsets[np.searchsorted(offsets, stop, "right")])
                 while stop < row_end and not _separator()[data[stop - 1]]:
                     stop += 1
-        inside = offsets[(offsets >= at) & (offsets <= stop)] - at
-        h, s = _hash_block(data[at:stop], inside)
+        block = data[at:stop]
+        h, start, end = _hash_block(block, offsets[(offsets >= at) & (offsets <= stop)] - at)
+        tail = np.zeros(len(h), np.uint64)
+        for back in (1, 2, 3):
+            inside = end - back >= start
+            tail = np.where(inside, mix(tail + _byte_values()[block[np.maximum(end - back, 0)]]), tail)
         hashes.append(h)
-        starts.append(s + at)
+        endings.append(tail)
+        starts.append(start + at)
         at = stop
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    return np.concatenate(hashes), np.concatenate(endings), np.searchsorted(np.concatenate(starts), offsets)
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of a string column in order, and the offsets of each row's words in them."""
+    hashes, _, offsets = words_and_endings(column)
+    return hashes, offsets
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
