@@ -33,7 +33,7 @@ from seismolake.operators.history import connected_components
 BLOCK = 8192
 #: Vectors looked at to choose the pivots; a bound on what the driver holds.
 PIVOT_SAMPLE = 4096
-RADII = (1.0, 0.5, 0.25, 0.125)
+RADII = (0.5, 0.25, 0.125, 0.0625)
 SLACK = 1e-5
 SMALL = 1 << 14
 
