@@ -17,14 +17,18 @@ the shingle universe:
   one-deletion neighbourhood, which tolerates one difference per segment.
 
 Documents that share an indexed subset form families around the subset's
-smallest member. Within a family all sets are compared exactly, in blocks
-of bounded size, and only a spanning forest of the links leaves a block, so
-a group of n near copies costs about n rows. Equal sets are one vertex from
+smallest member. Most small families only share a passage; comparing the
+smallest hashes of their sets rules those out before whole sets are sent
+anywhere. Within the others all sets are compared exactly, in blocks of
+bounded size, and only a spanning forest of the links leaves a block, so a
+group of n near copies costs about n rows. Equal sets are one vertex from
 the start. Components come from the alternating star rewrites.
 
 Shingles and whole sets are identified by 64-bit hashes. A set misses the
 guarantee only if its shingles fall into few segments by chance (below
-1e-8 for the smallest sets of a band, far less for others).
+1e-8 for the smallest sets of a band, far less for others), a link only if
+the samples of two sets differ by more than a quarter from the sets
+themselves (below 1e-13).
 """
 
 from __future__ import annotations
@@ -40,9 +44,13 @@ from seismolake.llm.tables import stored
 from seismolake.llm.tokens import mix, shingle_sets
 from seismolake.operators.history import connected_components
 
-SKETCH_BITS = 18
+SKETCH_BITS = 20
 SMALLEST_BAND = 16
 BAND_GROWTH = 4
+#: Smallest hashes of a set that stand for it in a first comparison, and the families that get one.
+SAMPLE = 256
+SMALL_FAMILY = 32
+WANTED_BITS = 21
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1_000_000
 #: Texts are cut into sets this many at a time, which bounds a task's memory.
@@ -167,14 +175,56 @@ def _signature_rows(width: int, percent: int, cost) -> Callable:
     return run
 
 
-def _set_rows(width: int) -> Callable:
+def _set_rows(width: int, wanted, most: int | None) -> Callable:
+    """(set_id, shingles) of the documents whose bucket is wanted; ``most``: only that many of the smallest hashes."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
+            batch = batch.filter(pa.array(wanted.value[batch.column("bucket").to_numpy()]))
+            if not batch.num_rows:
+                continue
             shingles, offsets = shingle_sets(batch.column("text"), width)
-            raw = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(raw, pa.binary())], names=["set_id", "shingles"]
-            )
+            ends = offsets[1:] if most is None else np.minimum(offsets[1:], offsets[:-1] + most)
+            raw = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], ends, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(raw, pa.binary())], names=["set_id", "shingles"])
+
+    return run
+
+
+def sets_of(docs: DataFrame, members: DataFrame, width: int, most: int | None = None) -> DataFrame:
+    """The members with their shingles. A bitmap of fixed size tells tasks which documents are needed."""
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << WANTED_BITS)).cast("int").alias("bucket")
+    marks = members.select(F.col("set_id").alias("doc_id")).select(bucket).distinct().toArrow().column("bucket").to_numpy()
+    bitmap = np.zeros(1 << WANTED_BITS, bool)
+    bitmap[marks] = True
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap)
+    sets = docs.select("doc_id", bucket, "text").mapInArrow(_set_rows(width, wanted, most), "set_id long, shingles binary")
+    return members.join(sets, "set_id")
+
+
+def similar_samples(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets can link, by their smallest hashes: all up to the smaller of the two samples' ends."""
+    end = min(a[-1] if len(a) >= SAMPLE else b[-1], b[-1] if len(b) >= SAMPLE else a[-1])
+    if len(a) < SAMPLE and len(b) < SAMPLE:
+        end = max(a[-1], b[-1])
+    a, b = a[: np.searchsorted(a, end, "right")], b[: np.searchsorted(b, end, "right")]
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= (percent - 25) * (len(a) + len(b) - shared)
+
+
+def _possible_members(percent: int) -> Callable:
+    """Of a small family, the members that may link with another one."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
+        table = table.take(first)
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
+        keep = np.zeros(len(ids), bool)
+        for i in range(len(ids)):
+            for j in range(i):
+                if not (keep[i] and keep[j]) and similar_samples(sets[i], sets[j], percent):
+                    keep[i] = keep[j] = True
+        return table.select(["leader", "set_id", "n_shingles"]).filter(pa.array(keep))
 
     return run
 
@@ -239,6 +289,10 @@ def set_links(docs: DataFrame, classes: DataFrame, cost, width: int, percent: in
     shared = rows.select("set_key", F.min("set_key").over(group).alias("leader"), F.max("set_key").over(group).alias("last"))
     shared = shared.where("leader != last").select("leader", "set_key").distinct()
     families = stored(shared.join(classes, "set_key").select("leader", "set_id", "n_shingles"), "shingle-families")
+    crowded = families.groupBy("leader").count().where(F.col("count") > SMALL_FAMILY)
+    small = sets_of(docs, families.join(crowded, "leader", "left_anti"), width, SAMPLE)
+    small = small.groupBy("leader").applyInArrow(_possible_members(percent), "leader long, set_id long, n_shingles long")
+    families = stored(small.union(families.join(crowded, "leader", "left_semi").select(small.columns)), "near-families")
 
     size = families.groupBy("leader").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
@@ -248,9 +302,7 @@ def set_links(docs: DataFrame, classes: DataFrame, cost, width: int, percent: in
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.select("leader", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"), "set_id")
 
-    wanted = families.select(F.col("set_id").alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_set_rows(width), "set_id long, shingles binary")
-    return members.join(sets, "set_id").groupBy("leader", "lo", "hi").applyInArrow(_block_links(percent), "a long, b long")
+    return sets_of(docs, members, width).groupBy("leader", "lo", "hi").applyInArrow(_block_links(percent), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
