@@ -176,7 +176,10 @@ def _signature_rows(width: int, percent: int, cost) -> Callable:
 
 
 def _set_rows(width: int, wanted, most: int | None) -> Callable:
-    """(set_id, shingles) of the documents whose bucket is wanted; ``most``: only that many of the smallest hashes."""
+    """(set_id, shingles) of the documents whose bucket is wanted.
+
+    ``most``: only that many of the smallest hashes, and of these the upper half of the bits.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -184,7 +187,10 @@ def _set_rows(width: int, wanted, most: int | None) -> Callable:
             if not batch.num_rows:
                 continue
             shingles, offsets = shingle_sets(batch.column("text"), width)
-            ends = offsets[1:] if most is None else np.minimum(offsets[1:], offsets[:-1] + most)
+            ends = offsets[1:]
+            if most is not None:
+                ends = np.minimum(ends, offsets[:-1] + most)
+                shingles = (shingles >> np.uint64(32)).astype(np.uint32)
             raw = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], ends, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(raw, pa.binary())], names=["set_id", "shingles"])
 
@@ -208,7 +214,7 @@ def similar_samples(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     if len(a) < SAMPLE and len(b) < SAMPLE:
         end = max(a[-1], b[-1])
     a, b = a[: np.searchsorted(a, end, "right")], b[: np.searchsorted(b, end, "right")]
-    shared = len(np.intersect1d(a, b, assume_unique=True))
+    shared = len(np.intersect1d(a, b))
     return 100 * shared >= (percent - 25) * (len(a) + len(b) - shared)
 
 
@@ -218,7 +224,7 @@ def _possible_members(percent: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
         table = table.take(first)
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
+        sets = [np.frombuffer(x.as_py(), np.uint32) for x in table.column("shingles")]
         keep = np.zeros(len(ids), bool)
         for i in range(len(ids)):
             for j in range(i):
