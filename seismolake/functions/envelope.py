@@ -62,19 +62,24 @@ def finite_or_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _numeric(v: Column, path: str, type_: str) -> Column:
+    """Number at ``path``; null for true and false, which a cast would turn into 1 and 0."""
+    return F.when(~vget(v, path, "string").isin("true", "false"), vget(v, path, type_))
+
+
 def number(v: Column, path: str) -> Column:
     """Double at ``path``: JSON numbers as is, numeric text parsed; NaN and other values null."""
-    return finite_or_null(vget(v, path, "double"))
+    return finite_or_null(_numeric(v, path, "double"))
 
 
 def truncated_long(v: Column, path: str) -> Column:
     """BIGINT at ``path``: numbers and numeric text, fractions truncated toward zero."""
-    return vget(v, path, "decimal(38,6)").try_cast("bigint")
+    return _numeric(v, path, "decimal(38,6)").try_cast("bigint")
 
 
 def integral_long(v: Column, path: str) -> Column:
     """BIGINT at ``path`` only when the value (number or numeric text) is integral."""
-    d = vget(v, path, "decimal(38,6)")
+    d = _numeric(v, path, "decimal(38,6)")
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 

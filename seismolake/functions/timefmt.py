@@ -36,10 +36,17 @@ def _two(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 
 
+def _whole_seconds(ms: Column) -> Column:
+    """Seconds without their fraction, before 1970 too: -1500 ms are -1 s."""
+    return ((ms - ms % F.lit(1000)) / F.lit(1000)).cast("long")
+
+
 def seconds_text(ms: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' of ms integer-divided by 1000 (fraction dropped); null for null."""
-    m = _col(ms)
-    secs = F.floor(m / F.lit(1000))
+    return _clock_text(_whole_seconds(_col(ms)))
+
+
+def _clock_text(secs: Column) -> Column:
     day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int")).cast("string")
     sod = F.pmod(secs, F.lit(86400))
     text = F.concat(
@@ -51,7 +58,7 @@ def seconds_text(ms: Column | str) -> Column:
         F.lit(":"),
         _two(F.pmod(sod, F.lit(60))),
     )
-    return F.when(m.isNotNull(), text)
+    return F.when(secs.isNotNull(), text)
 
 
 def iso_text(ms: Column | str) -> Column:
@@ -61,7 +68,7 @@ def iso_text(ms: Column | str) -> Column:
     as Python's datetime.isoformat() prints it.
     """
     m = _col(ms)
-    base = seconds_text(m)
+    base = _clock_text(F.floor(m / F.lit(1000)))
     iso = F.concat(F.substring(base, 1, 10), F.lit("T"), F.substring(base, 12, 8))
     frac_ms = F.pmod(m, F.lit(1000))
     fraction = F.concat(F.lit("."), F.lpad((frac_ms * 1000).cast("string"), 6, "0"))
@@ -70,5 +77,4 @@ def iso_text(ms: Column | str) -> Column:
 
 def seconds_timestamp(ms: Column | str) -> Column:
     """TIMESTAMP of ms integer-divided by 1000 (whole seconds); null for null."""
-    m = _col(ms)
-    return F.timestamp_seconds(F.floor(m / F.lit(1000)))
+    return F.timestamp_seconds(_whole_seconds(_col(ms)))

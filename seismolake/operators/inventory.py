@@ -27,20 +27,21 @@ def json_type(v: Column) -> Column:
 
 def _children(level: DataFrame) -> DataFrame:
     """Values one level down: object fields as path.key, array elements as path[]."""
-    fields = level.select(
-        "doc", "path", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("key", "child")
-    ).select(
-        "doc",
-        F.when(F.col("path") == "", F.col("key")).otherwise(F.concat("path", F.lit("."), "key")).alias("path"),
-        F.col("child").alias("v"),
+    def under(key: Column) -> Column:
+        return F.when(F.col("path") == "", key).otherwise(F.concat("path", F.lit("."), key))
+
+    fields = F.transform(
+        F.map_entries(F.try_variant_get("v", "$", "map<string,variant>")),
+        lambda e: F.struct(under(e["key"]).alias("path"), e["value"].alias("v")),
+    )
+    elements = F.transform(
+        F.try_variant_get("v", "$", "array<variant>"),
+        lambda v: F.struct(F.concat("path", F.lit("[]")).alias("path"), v.alias("v")),
     )
-    elements = level.select(
-        "doc", "path", F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("child")
-    ).select("doc", F.concat("path", F.lit("[]")).alias("path"), F.col("child").alias("v"))
-    return fields.unionByName(elements)
+    return level.select("doc", F.explode(F.coalesce(fields, elements)).alias("child")).select("doc", "child.path", "child.v")
 
 
-def field_inventory(objects: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def field_inventory(objects: DataFrame) -> DataFrame:
     """(path, json_type, rows): documents in which the path holds that type at least once.
 
     Bodies that do not parse as a JSON object are counted in one row with
@@ -56,10 +57,7 @@ def field_inventory(objects: DataFrame, max_depth: int = 10_000) -> DataFrame:
     )
     level = docs.where(F.col("_obj")).select("doc", F.lit("").alias("path"), "v")
     found = []
-    for _ in range(max_depth):
-        level = _children(level).checkpoint(eager=True)
-        if level.isEmpty():
-            break
+    while not (level := _children(level).checkpoint(eager=True)).isEmpty():
         found.append(level.select("doc", "path", json_type(F.col("v")).alias("json_type")).distinct())
     if not found:
         return invalid

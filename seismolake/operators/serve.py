@@ -212,7 +212,7 @@ def state_curated_drift(state: DataFrame, history: DataFrame) -> DataFrame:
     differs = ~F.col("state_updated_ms").eqNullSafe(F.col("curated_updated_ms"))
     older = F.when(
         F.col("state_updated_ms").isNull() & F.col("curated_updated_ms").isNotNull(), F.lit(True)
-    ).otherwise(F.col("state_updated_ms") < F.col("curated_updated_ms"))
+    ).otherwise(F.coalesce(F.col("state_updated_ms") < F.col("curated_updated_ms"), F.lit(False)))
     return j.where(differs).select("quake_id", "state_updated_ms", "curated_updated_ms", older.alias("state_is_older"))
 
 

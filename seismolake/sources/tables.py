@@ -3,9 +3,6 @@
 Each table is one Parquet dataset named ``<name>.parquet`` under a data
 folder. Columns are declared, so a reader fails fast on a changed layout
 and Parquet scans prune to the columns a query uses.
-
-Tables whose rows carry JSON text to decode are spread over the cluster's
-cores when their scan yields fewer splits than that (see :func:`spread`).
 """
 
 from __future__ import annotations
@@ -33,35 +30,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared columns."""
-    return spark.read.schema(TABLE_COLUMNS[name]).parquet(table_path(data_dir, name))
-
+    """Read one landed table with its declared columns.
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over every core when its scan yields fewer splits than cores.
-
-    Parquet is split by row group, so a small table written as one row group
-    is read by a single task, and the JSON decoding that follows would run
-    on one core. Below that floor a round-robin repartition costs one small
-    shuffle; a scan with enough splits is returned as it is. Filters and
-    column pruning still reach the scan below the repartition.
+    JSON that repeats a key keeps its last value in this session; otherwise
+    one such feature would make its whole document unreadable.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark.read.schema(TABLE_COLUMNS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "stream_records"))
+    return load(spark, data_dir, "stream_records")
 
 
 def feed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "feed_polls"))
+    return load(spark, data_dir, "feed_polls")
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "dead_letters"))
+    return load(spark, data_dir, "dead_letters")
 
 
 def replay_acks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +56,11 @@ def replay_acks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "raw_archive"))
+    return load(spark, data_dir, "raw_archive")
 
 
 def serving_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "serving_files"))
+    return load(spark, data_dir, "serving_files")
 
 
 def curated_history(spark: SparkSession, data_dir: str) -> DataFrame:

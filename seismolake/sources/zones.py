@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from seismolake.operators import curate, serve
 
 
+#: Ends each envelope in the raw zone; unlike a line break it cannot occur in JSON text.
+RECORD_END = "\x1e"
+
+
 def clustered(df: DataFrame, *cols: str) -> DataFrame:
     """Rows gathered by ``cols`` for a partitioned write, skewed values split by adaptive execution."""
     return df.hint("rebalance", *cols)
@@ -33,14 +37,14 @@ def _overwrite_hours(df: DataFrame):
 
 
 def write_raw_zone(rows: DataFrame, path: str) -> None:
-    """Write (dt, hour, payload) rows as text lines under dt=/hour= folders, replacing touched hours."""
+    """Write (dt, hour, payload) rows as text records under dt=/hour= folders, replacing touched hours."""
     out = rows.select(F.col("payload").alias("value"), "dt", "hour").transform(clustered, "dt", "hour")
-    _overwrite_hours(out).text(path)
+    _overwrite_hours(out).option("lineSep", RECORD_END).text(path)
 
 
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     """Raw zone lines with dt and hour taken from the folders as text."""
-    return spark.read.schema("value STRING, dt STRING, hour STRING").text(path)
+    return spark.read.schema("value STRING, dt STRING, hour STRING").option("lineSep", RECORD_END).text(path)
 
 
 def write_serving_zone(rows: DataFrame, path: str) -> None:
