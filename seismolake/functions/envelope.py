@@ -17,10 +17,20 @@ from pyspark.sql import functions as F
 CORRUPT = "_corrupt_record"
 
 # Envelope fields, parsed leniently: any JSON value fits a VARIANT field.
-ENVELOPE_DDL = f"source VARIANT, ingested_at_epoch_ms VARIANT, feature VARIANT, {CORRUPT} STRING"
+ENVELOPE_DDL = "source VARIANT, ingested_at_epoch_ms VARIANT, feature VARIANT"
 
 # JSON options: bare NaN / Infinity tokens are numbers, as Python's json reads them.
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
+}
+
+# Stands before a bare token that was turned into text (see quote_bare_numbers).
+BARE_MARK = r"\u0001bare:"
+
+# Everything up to the next bare token: whole strings, and characters that start none.
+_BARE_TOKEN = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]|\\.)*+")*+)(NaN|-?Infinity)'
 
 
 def _col(c: Column | str) -> Column:
@@ -34,12 +44,34 @@ def base64_utf8(data: Column | str) -> Column:
 
 
 def parse_object(text: Column | str, ddl: str = ENVELOPE_DDL) -> Column:
-    """Struct of a JSON object's fields per ``ddl``; null unless the text is a JSON object.
+    """Struct of a JSON object's fields per ``ddl``; null unless the text is one whole JSON object.
+
+    The JSON reader stops at the end of the first value. Reading the text
+    as the one element of a list with a field after it makes it see, and
+    refuse, anything that follows the object.
+    """
+    listed = F.concat(F.lit('{"doc":['), _col(text), F.lit('],"end":1}'))
+    parsed = F.from_json(listed, f"doc ARRAY<STRUCT<{ddl}>>, end INT, {CORRUPT} STRING", JSON_OPTIONS)
+    whole = parsed[CORRUPT].isNull() & (parsed["end"] == 1) & (F.size(parsed["doc"]) == 1)
+    return F.when(whole, parsed["doc"][0])
 
-    ``ddl`` must declare the corrupt-record column ``_corrupt_record``.
+
+def quote_bare_numbers(text: Column | str) -> Column:
+    """JSON text with its bare NaN and Infinity tokens as marked strings.
+
+    A VARIANT written back as JSON shows such numbers as plain text. Mark
+    them before parsing and write with :func:`json_text` to get them back.
     """
-    parsed = F.from_json(_col(text), ddl, JSON_OPTIONS)
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+    text = _col(text)
+    found = text.contains("NaN") | text.contains("Infinity")
+    marked = F.regexp_replace(text, _BARE_TOKEN, '$1"' + BARE_MARK.replace("\\", "\\\\") + '$2"')
+    return F.when(found, marked).otherwise(text)
+
+
+def json_text(v: Column) -> Column:
+    """A VARIANT as JSON text, with tokens marked by :func:`quote_bare_numbers` bare again."""
+    mark = BARE_MARK.replace("\\", "\\\\")
+    return F.regexp_replace(F.to_json(v), f'"{mark}(NaN|-?Infinity)"', "$1")
 
 
 def parse_document(text: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seismolake import rules
 from seismolake.functions import envelope as env
 
-BODY_DDL = f"reason VARIANT, quake_id VARIANT, magnitude VARIANT, payload VARIANT, {env.CORRUPT} STRING"
+BODY_DDL = "reason VARIANT, quake_id VARIANT, magnitude VARIANT, payload VARIANT"
 
 
 def pending(dead: DataFrame, acks: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def _is_object(v: Column) -> Column:
 
 def scan(dead: DataFrame, acks: DataFrame) -> DataFrame:
     """Pending messages with reason, id, magnitude and payload read from the body."""
-    p = pending(dead, acks).withColumn("_b", env.parse_object("body", BODY_DDL))
+    p = pending(dead, acks).withColumn("_b", env.parse_object(env.quote_bare_numbers("body"), BODY_DDL))
     magnitude = F.col("_b.magnitude")
     mag_is_number = env.vtype(magnitude, "$").rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$")
     payload = F.col("_b.payload")
@@ -41,14 +41,23 @@ def scan(dead: DataFrame, acks: DataFrame) -> DataFrame:
         env.text(F.col("_b.reason"), "$").alias("reason"),
         env.text(F.col("_b.quake_id"), "$").alias("quake_id"),
         F.when(mag_is_number, env.vget(magnitude, "$", "double")).alias("magnitude"),
-        F.when(_is_object(payload), F.to_json(payload)).alias("payload"),
+        F.when(_is_object(payload), env.json_text(payload)).alias("payload"),
         F.col("_b").isNotNull().alias("parsed"),
     )
 
 
+def messages(dead_letters: DataFrame) -> DataFrame:
+    """The router's dead letters as queue messages that :func:`scan` reads, payload text unchanged."""
+    fields = F.to_json(F.struct("reason", "quake_id", "magnitude"))
+    body = F.concat(F.regexp_replace(fields, r"\}$", ""), F.lit(',"payload":'), F.coalesce("payload", F.lit("null")), F.lit("}"))
+    return dead_letters.select(
+        "message_id", F.col("processed_ms").alias("sent_ms"), F.lit(0).alias("receive_count"), body.alias("body")
+    )
+
+
 def action_column(reason: Column, payload: Column) -> Column:
     """'skipped' for exact noise, 'replayed' for a non-empty object payload, else 'discarded'."""
-    non_empty = F.coalesce(F.size(F.json_object_keys(payload)) > 0, F.lit(False))
+    non_empty = F.coalesce(F.size(F.json_object_keys(env.quote_bare_numbers(payload))) > 0, F.lit(False))
     return (
         F.when(F.coalesce(reason == rules.NOISE_REASON, F.lit(False)), F.lit(rules.ACTION_SKIPPED))
         .when(non_empty, F.lit(rules.ACTION_REPLAYED))

@@ -23,15 +23,21 @@ from seismolake.functions import envelope as env
 from seismolake.functions import timefmt
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, marked: bool = False) -> DataFrame:
     """Decode stream records into envelope fields.
 
     Adds ``ok`` (valid base64 of UTF-8 text of a JSON object), ``payload``
     (that text, unchanged), ``source``, ``ingested_at_epoch_ms`` and
-    ``envelope_feature`` (VARIANT). Undecodable rows keep nulls.
+    ``envelope_feature`` (VARIANT). Undecodable rows keep nulls. ``marked``
+    keeps bare NaN tokens apart from text, for a feature written back as JSON.
+
+    The parsed envelope passes through ``inline``: without it, Spark would
+    copy the parsing into every later filter and decode each record again.
     """
-    text = env.base64_utf8("data")
-    parsed = records.withColumn("_env", env.parse_object(text).alias("_env")).withColumn("_text", text)
+    texts = records.withColumn("_text", env.base64_utf8("data"))
+    text = F.col("_text")
+    envelope = env.parse_object(env.quote_bare_numbers(text) if marked else text)
+    parsed = texts.withColumn("_parsed", envelope).select("*", F.inline(F.array(F.struct(F.col("_parsed").alias("_env")))))
     ok = F.col("_env").isNotNull()
     return parsed.select(
         *[c for c in records.columns],
@@ -45,7 +51,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def decoded_view(records: DataFrame) -> DataFrame:
     """Decode records into the columns of the decode report (feature as JSON text)."""
-    d = decode_records(records)
+    d = decode_records(records, marked=True)
     return d.select(
         "seq",
         "key",
@@ -54,7 +60,7 @@ def decoded_view(records: DataFrame) -> DataFrame:
         "payload",
         "source",
         "ingested_at_epoch_ms",
-        F.to_json(F.col("envelope_feature")).alias("feature"),
+        env.json_text(F.col("envelope_feature")).alias("feature"),
     )
 
 

@@ -29,7 +29,7 @@ SERVING_PATH = r"^serving/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=(0|[1-9]|1[0-9]|2
 # First day the projection covers.
 PROJECTION_START = "2024-01-01"
 
-_BODY_DDL = ", ".join(f"{c} VARIANT" for c in env.FLAT_COLUMNS + ["pipeline_type"]) + f", {env.CORRUPT} STRING"
+_BODY_DDL = ", ".join(f"{c} VARIANT" for c in env.FLAT_COLUMNS + ["pipeline_type"])
 
 
 def visible_serving_objects(objects: DataFrame) -> DataFrame:

@@ -56,21 +56,26 @@ def curate_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to the curated history only revisions it does not hold yet; return the appended rows.
 
-    The stored history is first copied to the run's curated table, the new
-    revisions are written as this run's batch and then appended, so a
-    second run against the grown table finds nothing to add.
+    The landed history stays where it is; the run's own table holds the
+    appended rows.
     """
     folder = session.run_folder(spark, "curate-incremental")
     path = f"{folder}/curated"
-    zones.append_curated(tables.curated_history(spark, data_dir), path)
-    table = register_curated(spark, folder, path)
-    fresh = curate.new_revisions(curate.curate(tables.raw_archive(spark, data_dir)), spark.table(table))
-    batch_path = f"{folder}/appended"
-    fresh.write.parquet(batch_path)
-    appended = spark.read.schema(curate.CURATED_DDL).parquet(batch_path)
-    zones.append_curated(appended, path)
-    zones.repair_partitions(spark, table)
-    return appended
+    fresh = append_new_revisions(tables.raw_archive(spark, data_dir), tables.curated_history(spark, data_dir), path)
+    register_curated(spark, folder, path)
+    return fresh
+
+
+def append_new_revisions(objects: DataFrame, stored: DataFrame, path: str) -> DataFrame:
+    """Curate ``objects``, append the revisions that ``stored`` lacks under ``path``, return them.
+
+    Only the two key columns of ``stored`` are read and only new rows are
+    written. When ``stored`` covers what earlier runs put under ``path``, a
+    second run adds nothing.
+    """
+    fresh = curate.new_revisions(curate.curate(objects), stored).checkpoint(eager=True)
+    zones.append_curated(fresh, path)
+    return fresh
 
 
 def curated_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ Acknowledging last means a crash can only repeat a send, never lose one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismolake import rules, session
-from seismolake.operators import replay, route
+from seismolake.operators import ingest, replay, route
 from seismolake.sources import tables
 
 ACK_DDL = "message_id BIGINT, acked_ms BIGINT, action STRING"
@@ -60,48 +60,54 @@ def replay_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select(F.col("seq").alias("message_id"), "quake_id", "mag", "route", "alert")
 
 
-def _ledger(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Copy the acknowledgement ledger into the run folder, where this run appends to it."""
-    path = f"{folder}/replay_acks"
-    tables.replay_acks(spark, data_dir).write.parquet(path)
-    return path
-
-
 def run_capped(
-    spark: SparkSession, dead: DataFrame, ledger_path: str, stream_log: str, n: int | None, acked_ms: int
+    dead: DataFrame,
+    acks: DataFrame,
+    ack_log: str,
+    stream_log: str,
+    n: int | None,
+    acked_ms: int,
+    first_seq: Column | None = None,
 ) -> DataFrame:
-    """One replay run over the pending messages (the ``n`` oldest, or all when ``n`` is None).
+    """One replay run over the messages ``acks`` lacks (the ``n`` oldest, or all when ``n`` is None).
 
-    Writes replayed records to ``stream_log``, then appends one acknowledgement
-    per handled message to the ledger, and returns the handled rows.
+    Appends replayed records to ``stream_log``, numbered from ``first_seq``,
+    then one acknowledgement per handled message to ``ack_log``, and returns
+    the handled rows.
     """
-    acks = spark.read.schema(ACK_DDL).parquet(ledger_path)
     triaged = replay.triage(replay.scan(dead, acks))
     handled = replay.take(triaged, n) if n is not None else triaged
     handled = handled.checkpoint(eager=True)
-    republished = replay.republish(handled).withColumn("processed_ms", F.lit(acked_ms).cast("bigint"))
-    republished.write.mode("append").parquet(stream_log)
-    replay.acknowledgements(handled, F.lit(acked_ms)).write.mode("append").parquet(ledger_path)
+    sent = replay.republish(handled).select(
+        "key", F.col("payload").alias("text"), F.lit(acked_ms).cast("bigint").alias("processed_ms")
+    )
+    ingest.log_records(sent, first_seq).write.mode("append").parquet(stream_log)
+    replay.acknowledgements(handled, F.lit(acked_ms)).write.mode("append").parquet(ack_log)
     return handled
 
 
+def read_acks(spark: SparkSession, ack_log: str) -> DataFrame:
+    """Acknowledgements that replay runs appended."""
+    return spark.read.schema(ACK_DDL).parquet(ack_log)
+
+
+def now_ms(spark: SparkSession) -> int:
+    return spark.range(1).select(F.unix_millis(F.current_timestamp())).first()[0]
+
+
 def dlq_acknowledge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle the capped batch of oldest messages, acknowledge them, return what is still pending."""
     folder = session.run_folder(spark, "dlq-acknowledge")
-    ledger = _ledger(spark, data_dir, folder)
-    dead = tables.dead_letters(spark, data_dir)
-    stamp = spark.range(1).select(F.unix_millis(F.current_timestamp())).first()[0]
-    run_capped(spark, dead, ledger, f"{folder}/stream_log", rules.REPLAY_BATCH_CAP, stamp)
-    acks = spark.read.schema(ACK_DDL).parquet(ledger)
-    return replay.pending(dead, acks).select("message_id", "sent_ms")
+    dead, acks = tables.dead_letters(spark, data_dir), tables.replay_acks(spark, data_dir)
+    ack_log = f"{folder}/replay_acks"
+    run_capped(dead, acks, ack_log, f"{folder}/stream_log", rules.REPLAY_BATCH_CAP, now_ms(spark))
+    return replay.pending(dead, acks.unionByName(read_acks(spark, ack_log))).select("message_id", "sent_ms")
 
 
 def replay_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle every pending message in one run: republish, acknowledge, summarise."""
     folder = session.run_folder(spark, "replay-run")
-    ledger = _ledger(spark, data_dir, folder)
-    dead = tables.dead_letters(spark, data_dir)
-    stamp = spark.range(1).select(F.unix_millis(F.current_timestamp())).first()[0]
-    handled = run_capped(spark, dead, ledger, f"{folder}/stream_log", None, stamp)
+    dead, acks = tables.dead_letters(spark, data_dir), tables.replay_acks(spark, data_dir)
+    handled = run_capped(dead, acks, f"{folder}/replay_acks", f"{folder}/stream_log", None, now_ms(spark))
     replay.summary(handled).write.parquet(f"{folder}/summary")
     return replay.run_rows(handled)

@@ -1,10 +1,9 @@
 """Streaming jobs over the event stream, each a function of (spark, data_dir).
 
-Each job lands the stream records into a fresh stream log as segments in
-arrival order, then runs a checkpointed Structured Streaming query over it
-in several micro-batches and returns the stored result. A run's
-micro-batch byte budget splits what the log holds into about as many
-batches as it has segments (see :func:`router.batch_bytes`).
+Each job appends the stream records to a fresh stream log, then runs a
+checkpointed Structured Streaming query over it and returns the stored
+result. Two jobs land the log in two halves and restart from the checkpoint
+in between.
 """
 
 from __future__ import annotations
@@ -16,77 +15,40 @@ from seismolake import session
 from seismolake.sources import tables
 from seismolake.streaming import router
 
-SEGMENTS = 8
 
-
-def _land(spark: SparkSession, data_dir: str, folder: str, segments: int = SEGMENTS) -> str:
-    log_dir = f"{folder}/stream_log"
-    router.land_segments(tables.stream_records(spark, data_dir), log_dir, segments)
-    return log_dir
+def _halves(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records up to about the median arrival time, and those after it."""
+    cut = records.approxQuantile("processed_ms", [0.5], 0.01)
+    late = F.coalesce(F.col("processed_ms") > F.lit(cut[0] if cut else None), F.lit(False))
+    return records.where(~late), records.where(late)
 
 
 def latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest state kept by a stateful stream; stopped halfway and restarted from its checkpoint."""
     folder = session.run_folder(spark, "latest-state-stream")
-    log_dir = f"{folder}/stream_log"
-    records = tables.stream_records(spark, data_dir).checkpoint(eager=True)
-    cut = records.approxQuantile("processed_ms", [0.5], 0.01)[0]
-    router.land_segments(records.where(F.col("processed_ms") <= cut), log_dir, SEGMENTS // 2)
-    budget = router.batch_bytes(spark, log_dir, SEGMENTS // 2)
-    router.start_latest_state(spark, log_dir, f"{folder}/out", budget).awaitTermination()
-    router.land_segments(records.where(F.col("processed_ms") > cut), log_dir, SEGMENTS // 2)
-    budget = router.batch_bytes(spark, log_dir, SEGMENTS)
-    router.start_latest_state(spark, log_dir, f"{folder}/out", budget).awaitTermination()
+    for half in _halves(tables.stream_records(spark, data_dir)):
+        router.append_log(half, f"{folder}/stream_log")
+        router.start_latest_state(spark, f"{folder}/stream_log", f"{folder}/out").awaitTermination()
     return router.read_stream_state(spark, f"{folder}/out")
 
 
 def alerts_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per arrival hour from a checkpointed streaming aggregate."""
     folder = session.run_folder(spark, "alerts-per-hour")
-    log_dir = _land(spark, data_dir, folder)
-    budget = router.batch_bytes(spark, log_dir, SEGMENTS)
-    router.start_alerts_per_hour(spark, log_dir, f"{folder}/out", budget).awaitTermination()
+    router.append_log(tables.stream_records(spark, data_dir), f"{folder}/stream_log")
+    router.start_alerts_per_hour(spark, f"{folder}/stream_log", f"{folder}/out").awaitTermination()
     return router.read_alerts_per_hour(spark, f"{folder}/out")
 
 
-class InjectedFailure(RuntimeError):
-    """Raised on purpose between two sink writes to exercise recovery."""
-
-
 def route_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route the stream in micro-batches with a stop, a failure between two sinks, and restarts.
-
-    The first half of the log is routed and the query stops; the second
-    half is landed and routing resumes from the checkpoint, failing once
-    after the dead letters of its first batch are written; the final
-    restart retries that batch. Returns the row count of each output.
-    """
+    """Route half of the stream, stop, and route the rest from the checkpoint; rows of each output."""
     folder = session.run_folder(spark, "route-restart")
-    log_dir = f"{folder}/stream_log"
     sinks = router.RouterSinks(f"{folder}/out")
-    records = tables.stream_records(spark, data_dir).checkpoint(eager=True)
-    cut = records.approxQuantile("processed_ms", [0.5], 0.01)[0]
-    router.land_segments(records.where(F.col("processed_ms") <= cut), log_dir, SEGMENTS // 2)
-    router.start_router(spark, log_dir, sinks, router.batch_bytes(spark, log_dir, SEGMENTS // 2)).awaitTermination()
-    router.land_segments(records.where(F.col("processed_ms") > cut), log_dir, SEGMENTS // 2)
-    budget = router.batch_bytes(spark, log_dir, SEGMENTS)
-    failed: list[int] = []
-
-    def fail_once(batch_id: int, sink: str) -> None:
-        if sink == "dead_letters" and not failed:
-            failed.append(batch_id)
-            raise InjectedFailure(f"injected failure after {sink} of batch {batch_id}")
-
-    query = router.start_router(spark, log_dir, sinks, budget, fail_after=fail_once)
-    try:
-        query.awaitTermination()
-    except Exception:
-        if not failed:
-            raise
-    router.start_router(spark, log_dir, sinks, budget).awaitTermination()
-    outputs = router.router_outputs(spark, sinks)
+    for half in _halves(tables.stream_records(spark, data_dir)):
+        router.append_log(half, f"{folder}/stream_log")
+        router.start_router(spark, f"{folder}/stream_log", sinks).awaitTermination()
     counts = None
-    for name, df in outputs.items():
+    for name, df in router.router_outputs(spark, sinks).items():
         one = df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("output"), "rows")
         counts = one if counts is None else counts.unionByName(one)
     return counts

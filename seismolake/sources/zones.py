@@ -26,6 +26,9 @@ from seismolake.operators import curate, serve
 #: Ends each envelope in the raw zone; unlike a line break it cannot occur in JSON text.
 RECORD_END = "\x1e"
 
+#: Spark's folder name for a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def clustered(df: DataFrame, *cols: str) -> DataFrame:
     """Rows gathered by ``cols`` for a partitioned write, skewed values split by adaptive execution."""
@@ -85,6 +88,10 @@ def append_curated(rows: DataFrame, path: str) -> None:
     out.write.mode("append").partitionBy("dt", "hour").parquet(path)
 
 
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(curate.CURATED_DDL).parquet(path).select(*curate.CURATED_COLUMNS)
+
+
 def replace_curated(rows: DataFrame, path: str) -> None:
     """Write a complete curated history to a new folder (readers switch to it afterwards)."""
     out = rows.select(*curate.CURATED_COLUMNS).transform(clustered, "dt", "hour")
@@ -107,19 +114,16 @@ def write_hourly_batch(df: DataFrame, path: str, batch: int | str) -> None:
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", "hour", "batch").parquet(path)
 
 
-def read_hourly_batches(spark: SparkSession, path: str, ddl: str, hours: list[tuple[str, str]]) -> DataFrame:
-    """All batches of the given (dt, hour) partitions of an hour-partitioned log.
+def read_hourly_batches(
+    spark: SparkSession, path: str, ddl: str, hours: list[tuple[str | None, str | None]]
+) -> DataFrame:
+    """All batches of the given (dt, hour) folders of an hour-partitioned log, with ``batch``.
 
-    ``ddl`` declares the data columns and dt, hour; the predicates on the
-    partition columns prune the scan to the listed hour folders.
+    ``ddl`` declares the data columns and dt, hour. Only the named folders,
+    which must exist, are listed.
     """
-    days = sorted({d for d, _ in hours})
-    hour_values = sorted({h for _, h in hours})
-    pairs = F.lit(False)
-    for d, h in hours:
-        pairs = pairs | ((F.col("dt") == d) & (F.col("hour") == h))
-    df = spark.read.schema(f"{ddl}, batch STRING").parquet(path)
-    return df.where(F.col("dt").isin(days) & F.col("hour").isin(hour_values) & pairs).drop("batch")
+    folders = [f"{path}/dt={d or NULL_FOLDER}/hour={h or NULL_FOLDER}" for d, h in hours]
+    return spark.read.schema(f"{ddl}, batch STRING").option("basePath", path).parquet(*folders)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

@@ -171,6 +171,17 @@ def test_curate_incremental_adds_nothing_twice(spark, data_dir):
     assert {(r.quake_id, r.updated_ms) for r in fresh} == {k for k in curated if k not in stored}
 
 
+def test_second_curation_of_a_table_adds_nothing(spark, data_dir, tmp_path):
+    from seismolake.sources import tables, zones
+
+    objects, path = tables.raw_archive(spark, data_dir), str(tmp_path / "curated")
+    history = tables.curated_history(spark, data_dir)
+    first = curation_jobs.append_new_revisions(objects, history, path).count()
+    grown = history.unionByName(zones.read_curated(spark, path))
+    assert first > 0 and grown.count() == history.count() + first
+    assert curation_jobs.append_new_revisions(objects, grown, path).count() == 0
+
+
 # ---------- replay ----------
 
 
@@ -229,13 +240,18 @@ def test_replay_run_then_nothing_pending(spark, data_dir, tmp_path):
     from seismolake.operators import replay
     from seismolake.sources import tables
 
-    ledger = str(tmp_path / "acks")
-    tables.replay_acks(spark, data_dir).write.parquet(ledger)
-    dead = tables.dead_letters(spark, data_dir)
-    first = replay_jobs.run_capped(spark, dead, ledger, str(tmp_path / "log"), None, 1).count()
-    assert first == len(_pending(data_dir))
-    acks = spark.read.schema(replay_jobs.ACK_DDL).parquet(ledger)
-    assert replay.pending(dead, acks).count() == 0
+    dead, acks = tables.dead_letters(spark, data_dir), tables.replay_acks(spark, data_dir)
+    ack_log, log = str(tmp_path / "acks"), str(tmp_path / "log")
+    handled = replay_jobs.run_capped(dead, acks, ack_log, log, None, 1)
+    assert handled.count() == len(_pending(data_dir))
+    assert replay.pending(dead, acks.unionByName(replay_jobs.read_acks(spark, ack_log))).count() == 0
+    sent = spark.read.schema(tables.TABLE_COLUMNS["stream_records"]).parquet(log)
+    assert sent.select("seq").distinct().count() == handled.where("action = 'replayed'").count()
+
+
+def test_replay_run_returns_every_pending_message(spark, data_dir):
+    got = {r.message_id: (r.action, r.payload is not None) for r in replay_jobs.replay_run(spark, data_dir).collect()}
+    assert got == {p["message_id"]: (p["action"], p["action"] == "replayed") for p in _pending(data_dir)}
 
 
 # ---------- serving ----------

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import base64
+import datetime
+
 from pyspark.sql import functions as F
 
 from seismolake.functions import envelope, timefmt
-from seismolake.operators import inventory, serve
+from seismolake.operators import ingest, inventory, replay, route, serve
 from seismolake.sources import tables, zones
 from seismolake.session import run_folder
+from seismolake.streaming import router
 
 
 def test_seconds_before_1970_drop_their_fraction(spark):
@@ -44,3 +48,41 @@ def test_field_inventory_reaches_every_depth(spark):
     body = '{"a":' * 12 + "1" + "}" * 12
     found = inventory.field_inventory(spark.createDataFrame([("f", body)], "file_path string, body string"))
     assert found.agg(F.max(F.length("path"))).first()[0] == 2 * 12 - 1
+
+
+def test_only_whole_json_objects_decode_and_bare_numbers_stay(spark, sf0001):
+    tables.load(spark, sf0001, "feed_polls")  # sets how JSON is read
+    texts = {
+        '{"feature":{"id":"e","mag":NaN,"low":-Infinity,"title":"a \\"NaN, b"}}': '{"id":"e","low":-Infinity,"mag":NaN,"title":"a \\"NaN, b"}',
+        '{"feature":{"a":1,"a":2}}': '{"a":2}',
+        '{"feature":{"a":1}} more': None,
+        '{"feature":{"a":1}}]} more': None,
+        '{"feature":{"a":1}},{}': None,
+        "{'feature':{'a':1}}": None,
+        "[]": None,
+        "": None,
+    }
+    rows = [(i, "k", base64.b64encode(t.encode()).decode(), 0) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, "seq long, key string, data string, processed_ms long")
+    got = [r.feature for r in route.decoded_view(records).orderBy("seq").collect()]
+    assert got == list(texts.values())
+
+
+def test_a_feed_document_of_many_features_loses_none(spark):
+    n = 70_000
+    body = '{"features":[' + ",".join(f'{{"id":"e{i}","mag":NaN}}' for i in range(n)) + "]}"
+    at = datetime.datetime(2026, 3, 1)
+    polls = spark.createDataFrame([(1, at, "f", body), (1, at, "f", body)], "poll_id long, polled_at timestamp, feed string, body string")
+    records = ingest.stream_log_records(ingest.envelopes(polls))
+    assert records.columns == ["seq", "key", "data", "processed_ms"]
+    assert records.agg(F.count_distinct("seq")).first()[0] == 2 * n
+
+
+def test_rejected_deliveries_can_be_replayed(spark):
+    payload = '{"feature":{"id":"e1","mag":NaN}}'
+    rows = [("low_magnitude_noise", "e0", 0.5, payload, 1, 10, None), ("other", "e1", None, payload, 2, 10, None), ("malformed_record", None, None, None, 3, 10, "?")]
+    dead = spark.createDataFrame(rows, router.DEAD_LETTER_DDL)
+    acks = spark.createDataFrame([], tables.TABLE_COLUMNS["replay_acks"])
+    got = replay.triage(replay.scan(replay.messages(dead), acks)).orderBy("message_id").collect()
+    assert [r.action for r in got] == ["skipped", "replayed", "discarded"]
+    assert got[1].payload == payload

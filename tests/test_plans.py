@@ -37,3 +37,18 @@ def test_projected_scan_pushes_path_range(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(route.route_report(route.route_records(tables.stream_records(spark, sf001))))
     assert "ReadSchema: struct<seq:bigint,data:string,processed_ms:bigint>" in plan or "key:string" not in plan
+
+
+def test_filters_do_not_parse_records_again(spark, sf001):
+    plan = _plan(state.latest_state(route.route_records(tables.stream_records(spark, sf001))))
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("from_json" in line for line in filters)
+
+
+def test_serving_layer_keeps_its_names(spark, sf0001):
+    serving_jobs.serving_view(spark, sf0001)
+    before = {t.name for t in spark.catalog.listTables()}
+    rows = serving_jobs.serving_view(spark, sf0001).count()
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert spark.table("earthquakes_serving").count() == rows
+    assert spark.table("earthquakes_curated").count() + spark.table("earthquakes_stream").count() == rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 import brute
@@ -38,29 +39,32 @@ def list_batches(path):
     return [p for p in os.listdir(path) if p.startswith("batch=")]
 
 
-def test_router_restart_after_failure_matches_batch(spark, sf001):
+def test_router_restart_after_failure_matches_batch(spark, sf001, monkeypatch):
     folder = session.run_folder(spark, "router-test")
     log_dir = f"{folder}/log"
     sinks = router.RouterSinks(f"{folder}/out")
     records = tables.stream_records(spark, sf001)
     cut = records.approxQuantile("processed_ms", [0.5], 0.01)[0]
-    router.land_segments(records.where(F.col("processed_ms") <= cut), log_dir, 3)
-    router.start_router(spark, log_dir, sinks, router.batch_bytes(spark, log_dir, 3)).awaitTermination()
-    router.land_segments(records.where(F.col("processed_ms") > cut), log_dir, 3)
-    budget = router.batch_bytes(spark, log_dir, 6)
+    # One byte a batch: every file is a batch of its own.
+    router.append_log(records.where(F.col("processed_ms") <= cut).repartition(2), log_dir)
+    router.start_router(spark, log_dir, sinks, 1).awaitTermination()
+    router.append_log(records.where(F.col("processed_ms") > cut), log_dir)
+    # Copies of routed records arrive again, in a later batch.
+    router.append_log(records.where(F.col("processed_ms") <= cut).where("seq % 7 = 0"), log_dir)
     calls = []
-
-    def fail_between_sinks(batch_id, sink):
-        if sink == "latest_state" and not calls:
-            calls.append(batch_id)
-            raise RuntimeError("made-up failure for the test")
-
-    try:
-        router.start_router(spark, log_dir, sinks, budget, fail_after=fail_between_sinks).awaitTermination()
-    except Exception:
-        assert calls
-    router.start_router(spark, log_dir, sinks, budget).awaitTermination()
-    assert len(list_batches(f"{folder}/out/dead_letters")) >= 4
+    write = router.zones.write_raw_zone
+
+    def fail_once(rows, path):
+        if not calls:
+            calls.append(path)
+            raise RuntimeError("made-up failure between two sinks")
+        write(rows, path)
+
+    monkeypatch.setattr(router.zones, "write_raw_zone", fail_once)
+    with pytest.raises(Exception, match="made-up failure"):
+        router.start_router(spark, log_dir, sinks, 1).awaitTermination()
+    router.start_router(spark, log_dir, sinks, 1).awaitTermination()
+    assert calls and len(list_batches(f"{folder}/out/dead_letters")) >= 3
 
     routed = route.route_records(records)
     out = router.router_outputs(spark, sinks)
