@@ -4,11 +4,13 @@ The rules' patterns are compiled into one minimal deterministic automaton
 that reads every byte of a text once. Where it accepts, the stretch of text
 since it was last idle is looked at again by the accepting rules' own
 automata, which give the exact spans: leftmost, longest, not overlapping
-within a kind, and long enough.
+within a kind, and long enough. The header of a private key takes the key
+below it into its span.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,12 +36,21 @@ class Rule:
     match: str
     keep: str
     sign: str = ""
+    rest: str = ""
 
 
 _KEYWORDS = ("password", "passwd", "secret", "token")
 _ANY_CASE = "|".join("".join(f"[{c}{c.upper()}]" for c in word) for word in _KEYWORDS) + "|[aA][pP][iI]_?[kK][eE][yY]"
 _ASSIGN = f"""({_ANY_CASE})["']?\\x20*[:=]\\x20*["']?[A-Za-z0-9+/_.=-]"""
 
+# A key's lines may be indented, quoted or joined by spaces or written-out line breaks, and begin with fields.
+_GAP = r"""(?:\s|\\[nrt]|["'\\>#*|,;+])"""
+_FIELD = r"(?:Proc-Type|DEK-Info): (?:(?!\\[nr]|-----)[^\r\n])*+"
+_BASE64 = "[A-Za-z0-9+/=]"
+_KEY_TO_END = rf"(?:{_FIELD}|{_BASE64}++|{_GAP})*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+#: Without an end: full lines, and the shorter last one if it is alone on its line.
+_KEY_CUT_OFF = rf"(?:{_GAP}*+(?:{_FIELD}|{_BASE64}{{32,}}+))*+(?:{_GAP}++{_BASE64}++(?=[^\S\n]*(?:[\"'\n]|\\[nr]|\Z)))?"
+
 #: Public formats of credentials, in the order in which kinds are listed.
 RULES = (
     Rule("assign", _ASSIGN + "+", _ASSIGN + "{6,}"),
@@ -54,7 +65,7 @@ RULES = (
         r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}",
         sign="eyJ[A-Za-z0-9_.-]+",
     ),
-    Rule("private_key", *["-----BEGIN ([A-Z]+ )*PRIVATE KEY-----"] * 2),
+    Rule("private_key", *["-----BEGIN ([A-Z]+ )*PRIVATE KEY-----"] * 2, rest=f"{_KEY_TO_END}|{_KEY_CUT_OFF}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -108,7 +119,7 @@ def find(data: bytes, rules: tuple[Rule, ...] = RULES) -> list[tuple[int, int, i
     if hits:
         stretches.append((hits, begin, len(data)))
     return sorted(
-        (a, k, b)
+        (a, k, re.compile(rules[k].rest.encode()).match(data, b).end() if rules[k].rest else b)
         for hits, begin, end in stretches
         for k, machines in enumerate(each)
         if hits >> k & 1

@@ -143,6 +143,25 @@ def test_secrets_match_regular_expressions(spark):
     assert [tuple(r) for r in secrets.redact(one).collect()] == [(1, "see [github].", 13)]
 
 
+def test_private_keys_go_with_their_header():
+    """The keys below are made up for the test."""
+    lines = ["MIIE" + "aB3+/x" * 10] * 3 + ["Zz09aQ=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123ABCD", ""]
+
+    def redacted(text):
+        return secrets._redacted(text.encode(), secrets.find(text.encode()), secrets.RULES)
+
+    for mark in ("\n", "\r\n", "\n    ", "\n> ", "\\n", " "):
+        for body in (lines, fields + lines if mark != " " else lines):
+            whole = mark.join([begin, *body, end])
+            assert redacted(f"é before {whole} after\n{whole}\nend") == "é before [private_key] after\n[private_key]\nend"
+    assert redacted("\n".join([begin, *lines, "These words stay.", "So", "do these."])) == "[private_key]\nThese words stay.\nSo\ndo these."
+    assert redacted("\n".join([begin, *lines])) == "[private_key]"
+    assert redacted("\n".join([begin, *lines[:2], begin, *lines, end])) == "[private_key]\n[private_key]"
+    assert redacted(f"A file with {begin} in it. More text.") == "A file with [private_key] in it. More text."
+
+
 def test_packing_keeps_every_text(docs, rows):
     found = packing.pack(docs, lengths=(16, 64)).collect()
     assert len({r.sequence_id for r in found}) == len(found)
