@@ -41,6 +41,8 @@ LABELS = frozenset(
 )
 _LABEL_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 REGIONS = ("article", "main")
+#: Elements that can hold a whole text; lists, tables and quotations are parts of one.
+CONTAINERS = frozenset("article body div main section".split())
 #: An element that begins closes an open one of the same kind, unless one of these lies between.
 CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 SCOPES = frozenset("article aside blockquote body div dl main ol section table ul".split())
@@ -168,13 +170,13 @@ def extract(html: str, share: float = 0.7) -> str:
     for path, n, chosen in zip(above, size.tolist(), content.tolist(), strict=True):
         for element in path if chosen else ():
             held[element] = held.get(element, 0) + n
-    total = int(size[content].sum())
     regions = [e for e in held if page.tags_of[e] in REGIONS and not any(page.tags_of[x] in REGIONS for x in _around(page, e))]
     if regions:
         inside = {e for e in regions if held[e] >= (1 - share) * max(held[x] for x in regions)}
     else:
-        large = [e for e in held if held[e] >= share * total and page.tags_of[e] in SCOPES]
-        inside = {max(large)} if large else {path[0] for path in above if path}  # the innermost has the highest number
+        total = int(size[content].sum())
+        whole = [e for e in held if held[e] == total and page.tags_of[e] in CONTAINERS]
+        inside = {max(whole)} if whole else set()  # the innermost has the highest number
     return "\n\n".join(text for (text, _, _), path in zip(page.lines, above, strict=True) if not inside or inside & {*path})
 
 

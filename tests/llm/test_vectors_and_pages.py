@@ -47,3 +47,14 @@ def test_main_text_of_pages(spark):
     rows = [(1, "u", PAGE, "x"), (2, None, None, None), (3, "v", "", "x"), (3, "v", "", "x")]
     got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert sorted((r.page_id, r.text) for r in got) == [(1, text), (2, ""), (3, ""), (3, "")]
+
+
+def test_main_text_keeps_all_parts_of_an_article():
+    long = [f"{k} {LONG}" for k in range(10)]
+    parts = ["".join(f"<p>{x}</p>" for x in some) for some in (long[:8], long[8:])]
+    menu = "<div><ul><li><a href='/'>Home</a></li></ul></div>"
+    page = f"<body>{menu * 5}<div><section>{parts[0]}</section><section>{parts[1]}</section></div></body>"
+    assert extract(page) == "\n\n".join(long)
+    items = "".join(f"<li>{x}</li>" for x in long[:9])
+    page = f"<body>{menu * 5}<div><h1>Title</h1><p>Before.</p><ol>{items}</ol><p>{long[9]}</p><p>After.</p></div></body>"
+    assert extract(page) == "\n\n".join(["Title", "Before.", *long, "After."])
