@@ -7,12 +7,14 @@ Ratios", 2010). The ratios are smoothed with a Gaussian, split into two
 clusters by a threshold, and the element that holds the text of the upper
 cluster is the content region. All its lines are kept, short ones too,
 except for elements that declare themselves as something else: navigation,
-forms, adverts, reader comments.
+forms, adverts, reader comments. Such a label does not count where it would
+take most of the text: containers of the text often carry one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,7 +32,7 @@ INLINE = frozenset(
 )
 #: Elements whose content is never part of the text.
 OUTSIDE = frozenset(
-    """aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template
+    """aside button canvas dialog footer head iframe menu nav noscript object script select style svg template
     textarea title""".split()
 )
 #: Words of class, id and role values that mark an element as something else than the text.
@@ -39,6 +41,8 @@ LABELS = frozenset(
     cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related
     replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Readers may write more than the author, so these labels count unless they take nearly all of the text.
+COMMENTS = frozenset("comment comments disqus replies".split())
 _LABEL_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 REGIONS = ("article", "main")
 #: Elements that can hold a whole text; lists, tables and quotations are parts of one.
@@ -56,6 +60,7 @@ class Lines(HTMLParser):
         self.stack: list[tuple[str, int, bool]] = []  # tag, number, whether its text counts
         self.parents: list[int] = []
         self.tags_of: list[str] = []
+        self.labels_of: list[frozenset[str]] = []
         self.lines: list[tuple[str, int, int]] = []  # text, tags, element
         self.parts: list[str] = []
         self.tags = 0
@@ -75,7 +80,8 @@ class Lines(HTMLParser):
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
-        if tag in INLINE and tag != "br" and not self._declares_other(tag, attrs):
+        labels, hidden = self._labels(tag, attrs), self._hidden(tag, attrs)
+        if tag in INLINE and tag != "br" and not labels and not hidden:
             return
         if tag in VOID:
             if tag == "hr":
@@ -93,23 +99,28 @@ class Lines(HTMLParser):
         inside = any(name in REGIONS for name, _, _ in self.stack)
         if tag == "main":
             counts = True  # an element that was never closed must not hide the text
-        elif tag in OUTSIDE or (tag == "header" and not inside) or self._declares_other(tag, attrs):
+        elif tag in OUTSIDE or (tag == "header" and not inside) or hidden:
             counts = False
         self.parents.append(parent)
         self.tags_of.append(tag)
+        self.labels_of.append(labels)
         self.stack.append((tag, len(self.parents) - 1, counts))
 
-    def _declares_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("html", "body", *REGIONS) and not any(k == "class" and v and "comment" in v.lower() for k, v in attrs):
-            return False
-        for name, value in attrs:
-            if name == "hidden" or (name == "aria-hidden" and value == "true"):
-                return True
-            if name == "style" and re.search(r"display\s*:\s*none", value or "", re.I):
-                return True
-            if name in ("class", "id", "role") and any(w.lower() in LABELS for w in _LABEL_PARTS.findall(value or "")):
-                return True
-        return False
+    def _labels(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """Words by which an element declares itself as something else than the text."""
+        values = [value or "" for name, value in attrs if name in ("class", "id", "role")]
+        words = LABELS.intersection(w.lower() for value in values for w in _LABEL_PARTS.findall(value))
+        if tag in ("html", "body", *REGIONS):
+            return words & COMMENTS
+        return words | {"form"} if tag == "form" else words
+
+    def _hidden(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return tag not in ("html", "body", *REGIONS) and any(
+            name == "hidden"
+            or (name == "aria-hidden" and value == "true")
+            or (name == "style" and re.search(r"display\s*:\s*none", value or "", re.I))
+            for name, value in attrs
+        )
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -148,36 +159,83 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return values >= min(threshold, values.max())
 
 
+def _content(lines: list[tuple[str, int, int]]) -> tuple[list[int], list[bool]]:
+    """Characters of each line, and whether it belongs to the content cluster."""
+    size = np.array([len(text) for text, _, _ in lines])
+    return size.tolist(), content_lines(size / np.array([max(tags, 1) for _, tags, _ in lines])).tolist()
+
+
+def _without_labelled(page: Lines) -> list[tuple[str, int, int]]:
+    """The lines outside elements that declare themselves as something else.
+
+    A label does not count on an element that holds most of the content
+    cluster's text, nor on smaller ones that hold most of it together. The
+    tags of lines that go count for the next line.
+    """
+    labelled = []  # elements with labels around each line, up to <main>
+    for _, _, element in page.lines:
+        path = []
+        while element >= 0 and page.tags_of[element] != "main":
+            if page.labels_of[element]:
+                path.append(element)
+            element = page.parents[element]
+        labelled.append(path)
+    if not any(labelled):
+        return page.lines
+    size, content = _content(page.lines)
+    total = sum(n for n, chosen in zip(size, content, strict=True) if chosen)
+
+    def most(n: int, label: str) -> bool:
+        return n > (0.9 if label in COMMENTS else 0.5) * total
+
+    held: Counter[int] = Counter()
+    for path, n, chosen in zip(labelled, size, content, strict=True):
+        held.update(dict.fromkeys(path if chosen else (), n))
+    left = {e: {w for w in page.labels_of[e] if not most(held[e], w)} for path in labelled for e in path}
+    together: Counter[str] = Counter()
+    for path, n, chosen in zip(labelled, size, content, strict=True):
+        together.update(dict.fromkeys({w for e in path for w in left[e]} if chosen else (), n))
+    others = {e for e, words in left.items() if any(not most(together[w], w) for w in words)}
+    out, carried = [], 0
+    for (text, tags, element), path in zip(page.lines, labelled, strict=True):
+        if others.isdisjoint(path):
+            out.append((text, tags + carried, element))
+            carried = 0
+        else:
+            carried += tags
+    return out
+
+
 def extract(html: str, share: float = 0.7) -> str:
     """The blocks of the main text, joined by empty lines; empty if there is none."""
     page = Lines()
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = _without_labelled(page) if page.lines else []
+    if not lines:
         return ""
-    size = np.array([len(text) for text, _, _ in page.lines])
-    content = content_lines(size / np.array([max(tags, 1) for _, tags, _ in page.lines]))
+    size, content = _content(lines)
 
     above: list[list[int]] = []  # elements around each line, outermost first
-    for _, _, element in page.lines:
+    for _, _, element in lines:
         path = []
         while element >= 0:
             path.append(element)
             element = page.parents[element]
         above.append(path[::-1])
     held: dict[int, int] = {}
-    for path, n, chosen in zip(above, size.tolist(), content.tolist(), strict=True):
+    for path, n, chosen in zip(above, size, content, strict=True):
         for element in path if chosen else ():
             held[element] = held.get(element, 0) + n
     regions = [e for e in held if page.tags_of[e] in REGIONS and not any(page.tags_of[x] in REGIONS for x in _around(page, e))]
     if regions:
         inside = {e for e in regions if held[e] >= (1 - share) * max(held[x] for x in regions)}
     else:
-        total = int(size[content].sum())
+        total = sum(n for n, chosen in zip(size, content, strict=True) if chosen)
         whole = [e for e in held if held[e] == total and page.tags_of[e] in CONTAINERS]
         inside = {max(whole)} if whole else set()  # the innermost has the highest number
-    return "\n\n".join(text for (text, _, _), path in zip(page.lines, above, strict=True) if not inside or inside & {*path})
+    return "\n\n".join(text for (text, _, _), path in zip(lines, above, strict=True) if not inside or inside & {*path})
 
 
 def _around(page: Lines, element: int) -> Iterator[int]:

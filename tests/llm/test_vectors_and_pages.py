@@ -58,3 +58,16 @@ def test_main_text_keeps_all_parts_of_an_article():
     items = "".join(f"<li>{x}</li>" for x in long[:9])
     page = f"<body>{menu * 5}<div><h1>Title</h1><p>Before.</p><ol>{items}</ol><p>{long[9]}</p><p>After.</p></div></body>"
     assert extract(page) == "\n\n".join(["Title", "Before.", *long, "After."])
+
+
+def test_labels_on_the_text_itself_do_not_remove_it():
+    long = [f"{k} {LONG}" for k in range(6)]
+    text = "".join(f"<p>{x}</p>" for x in long)
+    side = f"<div class='sidebar'><p>{LONG}</p></div>"
+    for start in ("<div class='content-sidebar-wrap'>", "<div class='with-comments'>", "<form id='page'>", "<div class='has-sidebar'><form>"):
+        assert extract(f"<body>{start}<div>{text}</div>{side}</body>") == "\n\n".join(long)
+    assert extract(f"<main><div class='elementor-widget-theme-post-content'>{text}</div></main>") == "\n\n".join(long)
+    widgets = "".join(f"<div class='widget'><p>{x}</p></div>" for x in long)
+    assert extract(f"<body><div>{widgets}</div>{side}</body>") == "\n\n".join(long)
+    comments = f"<div id='comments'>{text * 4}</div>"
+    assert extract(f"<body><div class='with-comments'><div>{text}</div>{comments}</div></body>") == "\n\n".join(long)
