@@ -96,9 +96,16 @@ TITLES = {
 }
 
 
+#: Lines that name a holder: with a year, with a sign or a blank to fill in, or with a name that no licence goes on with.
+_COPYRIGHT = r"""(?im)^[^\p{L}\p{N}\n(©]*(?:(?:copyright|\(c\)|©)[^\n]*\d{4}|copyright:?\s*(?:\(c\)|©|[\[<{])|©
+|copyright:?[ \t]+(?!(?:and|or|in|holders?|interests?|laws?|licen[cs]es?|notices?|owners?|permission|protection|rights?|statements?
+|treaty|disclaimer)\b)(?-i:\p{Lu}))[^\n]*$""".replace("\n", "")
+_RESERVED = r"(?im)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
+
+
 def canonical(text: Column) -> Column:
     """The words of a text, in one case and spelling, without copyright lines."""
-    bare = F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}\n(©]*(copyright|\(c\)|©)[^\n]*\d{4}[^\n]*$", " ")
+    bare = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT, " "), _RESERVED, " ")
     words = F.trim(F.regexp_replace(F.lower(bare), r"[^\p{L}\p{N}.]+|\.(?!\d)|(?<!\d)\.", " "))
     words = F.regexp_replace(words, r"\b([a-z]*)v(\d)", "$1 version $2")
     for spelling, usual in EQUIVALENT.items():

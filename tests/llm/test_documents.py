@@ -181,6 +181,16 @@ def test_licences_under_other_spellings(spark):
     assert [(r.licence, r.notices) for r in rows] == [("MIT", ["MIT"]), (None, ["GPL-3.0"]), (None, []), (None, []), (None, [])]
 
 
+def test_licences_under_any_copyright_lines(spark):
+    """Holders are made up for the test."""
+    heads = ["Copyright (c) Someone, Inc. and its affiliates.", "Copyright (c) 2018, Someone\nAll rights reserved.", "Copyright The Some Authors. All rights reserved."]
+    heads += ["© Someone", "# Copyright: Someone\n# All Rights Reserved"]
+    wrapped = {k: re.sub(r"\s+(?=copyright)", "\n", " ".join(t.split()), flags=re.I) for k, t in licences.TEXTS.items()}
+    texts = [(k, f"{head}\n\n{t}") for k, t in [*licences.TEXTS.items(), *wrapped.items()] for head in heads]
+    rows = licences.scan(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert len(rows) == len(texts) and all(r.licence == r.doc_id for r in rows)
+
+
 def test_class_scores_beat_word_frequencies_on_held_out_texts(spark, sf001):
     rows = jobs.language_scores(spark, sf001).collect()
     texts = {r.doc_id: WORD.findall(lower(r.text)) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
