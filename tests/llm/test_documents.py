@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,6 +192,19 @@ def test_licences_under_any_copyright_lines(spark):
     assert len(rows) == len(texts) and all(r.licence == r.doc_id for r in rows)
 
 
+def test_long_licence_texts_and_headers(spark):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("no licence texts on this machine")
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD": "BSD-3-Clause"}
+    texts = [(name, (folder / file).read_text()) for file, name in files.items()]
+    texts += [(name, text.partition("END OF TERMS AND CONDITIONS")[0].upper()) for name, text in texts if "END OF TERMS" in text]
+    rows = licences.scan(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert len(rows) == len(texts) and all(r.licence == r.doc_id for r in rows)
+    header = '# Copyright 2020 Someone\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'
+    assert licences.scan(spark.createDataFrame([(1, header)], "doc_id long, text string")).first().notices == ["Apache-2.0"]
+
+
 def test_class_scores_beat_word_frequencies_on_held_out_texts(spark, sf001):
     rows = jobs.language_scores(spark, sf001).collect()
     texts = {r.doc_id: WORD.findall(lower(r.text)) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
