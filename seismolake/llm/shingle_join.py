@@ -354,8 +354,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The documents without near-duplicates: of each component the one with the smallest doc_id stays.
 
-    Rows without doc_id and texts without words stay. All columns are kept.
+    Texts without words stay, and so do rows without doc_id, which are not
+    compared. Of rows with the same doc_id (or none) and the same text one
+    stays. All columns are kept.
     """
     found = near_duplicates(documents, width, percent)
     dropped = found.where("component_id != doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    repeated = documents.groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1").select("_repeated")
+    same = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    once = documents.join(repeated, same, "left_anti")
+    again = documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")

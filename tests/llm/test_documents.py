@@ -72,7 +72,9 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert len(set(label.values())) < len(label) - 20
     kept = shingle_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i in label if label[i] == i} | {None}
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([*(i for i in label if label[i] == i), None])
+    twice = shingle_join.keep_one_of_each(docs.union(docs))
+    assert Counter(r.doc_id for r in twice.collect()) == Counter(r.doc_id for r in kept.collect())
 
 
 def test_empty_tables(spark):
