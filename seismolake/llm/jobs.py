@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismolake.llm import class_model, cover_tree, licences, line_quality, main_text, mixing, packing, secrets, shingle_join, toxicity
+from seismolake.llm import (
+    class_model,
+    cover_tree,
+    licences,
+    line_quality,
+    main_text,
+    mixing,
+    packing,
+    permutation_index,
+    resampling,
+    secrets,
+    shingle_join,
+    token_links,
+    toxicity,
+)
 from seismolake.llm.tables import load
 
 
@@ -90,3 +104,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate component of every embedding."""
     return cover_tree.near_duplicates(load(spark, data_dir, "embeddings"))
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_links.align(load(spark, data_dir, "documents"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark texts, one in twenty."""
+    return resampling.resample(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every embedding whose id is divisible by twenty."""
+    return permutation_index.nearest(load(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

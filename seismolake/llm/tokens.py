@@ -10,15 +10,19 @@ share one with a chance of about 2^-60.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SEPARATORS = (9, 10, 11, 12, 13, 32)
 _BASE = 0x9E3779B97F4A7C13
 #: Bytes hashed in one go; bounds the working memory whatever the length of the texts.
 CHUNK_BYTES = 4 << 20
+#: What a row counts besides its text when batches are cut by size.
+ROW_BYTES = 64
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -54,6 +58,16 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Record batches in parts of about ``size`` bytes of text; a part exceeds that by at most one text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
+        part = np.cumsum(lengths + ROW_BYTES) // size
+        starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
+        for start, end in zip(starts, [*starts[1:], len(part)], strict=True):
+            yield batch.slice(start, end - start)
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of a string column and the offsets of its rows; a null row is empty."""
     column = column.cast(pa.large_string()).fill_null("")
