@@ -33,6 +33,16 @@ class Pattern:
             raise ValueError(f"unexpected {pattern[self.at]!r} at {self.at} in {pattern!r}")
         return ends
 
+    def turn(self) -> None:
+        """Reverse all transitions, so that texts are read from their end."""
+        edges, free = self.edges, self.free
+        self.edges, self.free = [[] for _ in edges], [[] for _ in edges]
+        for state in range(len(edges)):
+            for members, to in edges[state]:
+                self.edges[to].append((members, state))
+            for to in free[state]:
+                self.free[to].append(state)
+
     def _more(self) -> str:
         return self.text[self.at : self.at + 1]
 
@@ -148,10 +158,16 @@ def _minimise(table: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.nd
     return number[group[table[first[order]]]], accepts[first[order]]
 
 
-def build(patterns: list[str], anywhere: bool) -> Automaton:
-    """The minimal automaton of the patterns; ``anywhere``: a match may begin at every byte."""
+def build(patterns: list[str], anywhere: bool, backward: bool = False) -> Automaton:
+    """The minimal automaton of the patterns; ``anywhere``: a match may begin at every byte.
+
+    A ``backward`` one reads texts from their end and accepts where a match begins.
+    """
     nfa = Pattern()
     ends = [nfa.add(p) for p in patterns]
+    if backward:
+        nfa.turn()
+        ends = [(last, first) for first, last in ends]
     final = {last: 1 << k for k, (_, last) in enumerate(ends)}
 
     def closure(states: set[int]) -> frozenset[int]:

@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.llm.automaton import Automaton, build
+from seismolake.llm.tables import unused_name
+from seismolake.llm.tokens import slices
 
-ROWS_AT_ONCE = 2000
+TEXT_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -71,9 +73,9 @@ BASE_KINDS = ("assign", "access", "hex")
 
 
 @lru_cache(maxsize=4)
-def compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, dict[int, int], list[tuple[Automaton, Automaton]]]:
-    """The combined automaton, its accepting states, and for each rule the automata of its match and its condition."""
-    each = [(build([r.match], anywhere=False), build([r.keep], anywhere=False)) for r in rules]
+def compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, dict[int, int], list[tuple[Automaton, Automaton, Automaton]]]:
+    """The combined automaton, its accepting states, and for each rule the automata of its beginning, its match and its condition."""
+    each = [(build([r.match], anywhere=True, backward=True), build([r.match], anywhere=False), build([r.keep], anywhere=False)) for r in rules]
     scan = build([r.sign or r.match for r in rules], anywhere=True)
     return scan, {i * scan.width: a for i, a in enumerate(scan.accepts) if a}, each
 
@@ -90,15 +92,22 @@ def _longest(auto: Automaton, data: bytes, start: int, stop: int) -> int:
     return end
 
 
-def _spans(auto: Automaton, keep: Automaton, data: bytes, start: int, stop: int) -> Iterator[tuple[int, int]]:
-    while start < stop:
-        end = _longest(auto, data, start, stop)
-        if end < 0:
-            start += 1
-            continue
-        if _longest(keep, data, start, end) == end:
-            yield start, end
-        start = end
+def _beginnings(back: Automaton, data: bytes, start: int, stop: int) -> list[int]:
+    """Where matches begin between start and stop, descending, found by reading backwards once."""
+    state, found = 0, []
+    for at in range(stop - 1, start - 1, -1):
+        state = back.next[state + back.columns[data[at]]]
+        if back.accepts[state // back.width]:
+            found.append(at)
+    return found
+
+
+def _spans(back: Automaton, auto: Automaton, keep: Automaton, data: bytes, start: int, stop: int) -> Iterator[tuple[int, int]]:
+    for begin in reversed(_beginnings(back, data, start, stop)):
+        if begin >= start:
+            start = _longest(auto, data, begin, stop)
+            if _longest(keep, data, begin, start) == start:
+                yield begin, start
 
 
 def find(data: bytes, rules: tuple[Rule, ...] = RULES) -> list[tuple[int, int, int]]:
@@ -127,25 +136,23 @@ def find(data: bytes, rules: tuple[Rule, ...] = RULES) -> list[tuple[int, int, i
     )
 
 
-def _found_rows(rules: tuple[Rule, ...]) -> Callable:
+def _found_rows(rules: tuple[Rule, ...], name: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                texts, spans = [], []
-                for text in part.column("text"):
-                    data = (text.as_py() or "").encode()
-                    found = find(data, rules)
-                    places, seen, count = {}, 0, 0  # bytes to characters, ascending
-                    for byte in sorted({x for a, _, b in found for x in (a, b)}):
-                        count += len(data[seen:byte].decode())
-                        places[byte], seen = count, byte
-                    spans.append([{"kind": rules[k].kind, "start": places[a], "end": places[b]} for a, k, b in found])
-                    texts.append(_redacted(data, found, rules) if found else text.as_py())
-                rows = {name: part.column(name) for name in part.schema.names}
-                rows["text"] = pa.array(texts, pa.string())
-                rows["spans"] = pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
-                yield pa.RecordBatch.from_pydict(rows)
+        for part in slices(batches, "text", TEXT_BYTES):
+            texts, spans = [], []
+            for text in part.column("text"):
+                data = (text.as_py() or "").encode()
+                found = find(data, rules)
+                places, seen, count = {}, 0, 0  # bytes to characters, ascending
+                for byte in sorted({x for a, _, b in found for x in (a, b)}):
+                    count += len(data[seen:byte].decode())
+                    places[byte], seen = count, byte
+                spans.append([{"kind": rules[k].kind, "start": places[a], "end": places[b]} for a, k, b in found])
+                texts.append(_redacted(data, found, rules) if found else text.as_py())
+            rows = {column: part.column(column) for column in part.schema.names}
+            rows["text"] = pa.array(texts, pa.string())
+            rows[name] = pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
+            yield pa.RecordBatch.from_pydict(rows)
 
     return run
 
@@ -160,6 +167,11 @@ def _redacted(data: bytes, found: list[tuple[int, int, int]], rules: tuple[Rule,
     return b"".join([*out, data[done:]]).decode()
 
 
+def _with_spans(documents: DataFrame, rules: tuple[Rule, ...], name: str) -> DataFrame:
+    schema = documents.withColumn(name, F.expr("cast(null as array<struct<kind string, start bigint, end bigint>>)")).schema
+    return documents.mapInArrow(_found_rows(rules, name), schema)
+
+
 def scan(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows with ``spans`` (kind, start, end) added and the secrets in ``text`` replaced by ``[kind]``.
 
@@ -167,12 +179,10 @@ def scan(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     start and then kind. A text without secrets, empty or null stays as it is
     and has no spans. A column that is already called spans is replaced.
     """
-    rows = documents.drop("spans")
-    schema = rows.withColumn("spans", F.expr("cast(null as array<struct<kind string, start bigint, end bigint>>)")).schema
-    return rows.mapInArrow(_found_rows(rules), schema)
+    return _with_spans(documents.drop("spans"), rules, "spans")
 
 
 def redact(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents without their secrets; ``n_chars`` follows the new text."""
-    rows = scan(documents, rules).drop("spans")
+    """The documents without their secrets, all other columns unchanged; ``n_chars`` follows the new text."""
+    rows = _with_spans(documents, rules, unused_name(documents, "spans"))
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
