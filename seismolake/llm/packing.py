@@ -2,11 +2,14 @@
 
 Lengths are words. Documents longer than the longest sequence are cut into
 parts at word boundaries. A task packs its documents in groups of bounded
-size: parts go, longest first, to the open sequence that they fill best;
-if none has room, a sequence of the length that costs least per word it can
-still be filled with is opened. A sequence costs its length plus a fixed
-overhead. In the end each sequence shrinks to the shortest permitted length
-that holds its parts. No document leaves its task, so nothing is shuffled.
+size: parts go, longest first, to the open sequence that they fill best; if
+none has room, a new one is opened. A sequence costs a fixed overhead and,
+since attention looks at pairs of words, more than in proportion to its
+length. Long sequences waste fewer words, short ones cost less each, so the
+lengths are chosen for the group as a whole: each permitted length in turn is
+the shortest that may be opened, and the cheapest of these packings is kept.
+In the end each sequence shrinks to the shortest permitted length that holds
+its parts. No document leaves its task, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -22,22 +25,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.llm.tables import WORD
-from seismolake.llm.tokens import word_hashes
+from seismolake.llm.tokens import slices, word_hashes
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 OVERHEAD = 64
+#: Length at which attention costs as much as everything else.
+ATTENTION = 24_576
 GROUP_WORDS = 1_500_000
 GROUP_DOCUMENTS = 20_000
-ROWS_AT_ONCE = 2000
+TEXT_BYTES = 2 << 20
 
 PIECES = "array<struct<doc_id: bigint, part: int, n_words: int, text: string>>"
 _PIECE = pa.struct([("doc_id", pa.int64()), ("part", pa.int32()), ("n_words", pa.int32()), ("text", pa.string())])
 _WORD = re.compile(WORD)
 
 
-def best_fit(sizes: list[int], lengths: tuple[int, ...], overhead: int) -> list[tuple[int, list[int]]]:
-    """Sequences as (length, numbers of the parts in them). Every size must fit the longest length."""
-    left = sum(sizes)
+def cost(length: int, overhead: int = OVERHEAD) -> float:
+    return length * (1 + length / ATTENTION) + overhead
+
+
+def best_fit(sizes: list[int], lengths: tuple[int, ...], shortest: int) -> list[tuple[int, list[int]]]:
+    """Sequences as (length, numbers of the parts in them), opened at ``shortest`` or as long as a part needs."""
     room: list[tuple[int, int]] = []  # (free words, sequence), ascending
     bins: list[list[int]] = []
     for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
@@ -46,14 +54,17 @@ def best_fit(sizes: list[int], lengths: tuple[int, ...], overhead: int) -> list[
         if at < len(room):
             free, number = room.pop(at)
         else:
-            free = min((c for c in lengths if c >= size), key=lambda c: ((c + overhead) / max(min(c, left), 1), c))
-            number = len(bins)
+            free, number = lengths[bisect_left(lengths, max(size, shortest))], len(bins)
             bins.append([])
         bins[number].append(i)
         insort(room, (free - size, number))
-        left -= size
     used = [sum(sizes[i] for i in members) for members in bins]
-    return [(min(c for c in lengths if c >= n), members) for n, members in zip(used, bins, strict=True)]
+    return [(lengths[bisect_left(lengths, n)], members) for n, members in zip(used, bins, strict=True)]
+
+
+def cheapest_fit(sizes: list[int], lengths: tuple[int, ...], overhead: int = OVERHEAD) -> list[tuple[int, list[int]]]:
+    """The packing that costs least over all choices of the shortest length to open. Every size must fit the longest length."""
+    return min((best_fit(sizes, lengths, c) for c in lengths), key=lambda bins: sum(cost(length, overhead) for length, _ in bins))
 
 
 def cut(text: str, longest: int) -> Iterator[tuple[int, str]]:
@@ -69,7 +80,7 @@ def cut(text: str, longest: int) -> Iterator[tuple[int, str]]:
 
 def _pack_rows(lengths: tuple[int, ...], overhead: int) -> Callable:
     def packed(pieces: list[dict], first: int) -> pa.RecordBatch:
-        bins = best_fit([p["n_words"] for p in pieces], lengths, overhead)
+        bins = cheapest_fit([p["n_words"] for p in pieces], lengths, overhead)
         rows = [[pieces[i] for i in members] for _, members in bins]
         columns = {
             "sequence_id": pa.array(range(first, first + len(bins)), pa.int64()),
@@ -83,19 +94,17 @@ def _pack_rows(lengths: tuple[int, ...], overhead: int) -> Callable:
         number = TaskContext.get().partitionId() << 33
         pieces: list[dict] = []
         words = 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                counts = np.diff(word_hashes(part.column("text"))[1]).tolist()
-                for doc_id, text, n in zip(part.column("doc_id"), part.column("text"), counts, strict=True):
-                    text = text.as_py() or ""
-                    for k, (size, piece) in enumerate(cut(text, lengths[-1]) if n > lengths[-1] else [(n, text)]):
-                        pieces.append({"doc_id": doc_id.as_py(), "part": k, "n_words": size, "text": piece})
-                        words += size
-                        if words >= GROUP_WORDS or len(pieces) >= GROUP_DOCUMENTS:
-                            out = packed(pieces, number)
-                            number, pieces, words = number + out.num_rows, [], 0
-                            yield out
+        for part in slices(batches, "text", TEXT_BYTES):
+            counts = np.diff(word_hashes(part.column("text"))[1]).tolist()
+            for doc_id, text, n in zip(part.column("doc_id"), part.column("text"), counts, strict=True):
+                text = text.as_py() or ""
+                for k, (size, piece) in enumerate(cut(text, lengths[-1]) if n > lengths[-1] else [(n, text)]):
+                    pieces.append({"doc_id": doc_id.as_py(), "part": k, "n_words": size, "text": piece})
+                    words += size
+                    if words >= GROUP_WORDS or len(pieces) >= GROUP_DOCUMENTS:
+                        out = packed(pieces, number)
+                        number, pieces, words = number + out.num_rows, [], 0
+                        yield out
         if pieces:
             yield packed(pieces, number)
 
