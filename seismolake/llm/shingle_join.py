@@ -17,18 +17,16 @@ the shingle universe:
   one-deletion neighbourhood, which tolerates one difference per segment.
 
 Documents that share an indexed subset form families around the subset's
-smallest member. Most small families only share a passage; comparing the
-smallest hashes of their sets rules those out before whole sets are sent
-anywhere. Within the others all sets are compared exactly, in blocks of
+smallest member. Most small families only share a passage; a bound on the
+overlap of their sets, from two bytes per shingle, rules those out before
+whole sets are sent anywhere. Within the others all sets are compared exactly, in blocks of
 bounded size, and only a spanning forest of the links leaves a block, so a
 group of n near copies costs about n rows. Equal sets are one vertex from
 the start. Components come from the alternating star rewrites.
 
 Shingles and whole sets are identified by 64-bit hashes. A set misses the
 guarantee only if its shingles fall into few segments by chance (below
-1e-8 for the smallest sets of a band, far less for others), a link only if
-the samples of two sets differ by more than a quarter from the sets
-themselves (below 1e-13).
+1e-8 for the smallest sets of a band, far less for others).
 """
 
 from __future__ import annotations
@@ -41,30 +39,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismolake.llm.tables import stored
-from seismolake.llm.tokens import mix, shingle_sets
+from seismolake.llm.tokens import mix, shingle_sets, slices
 from seismolake.operators.history import connected_components
 
 SKETCH_BITS = 20
 SMALLEST_BAND = 16
 BAND_GROWTH = 4
-#: Smallest hashes of a set that stand for it in a first comparison, and the families that get one.
-SAMPLE = 256
+#: Families of up to so many sets are first compared by the fingerprints of their shingles.
 SMALL_FAMILY = 32
 WANTED_BITS = 21
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1_000_000
-#: Texts are cut into sets this many at a time, which bounds a task's memory.
-ROWS_AT_ONCE = 1000
+#: Text that is cut into sets in one go, which bounds a task's memory.
+TEXT_BYTES = 2 << 20
 
 PROFILE = "doc_id long, n_shingles long, set_key long, bucket int, uses long"
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
-
-
 def _set_keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One hash per set, 0 for an empty one."""
     sums = np.zeros(len(shingles) + 1, np.uint64)
@@ -83,7 +74,7 @@ def _profile(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         names = ["doc_id", "n_shingles", "set_key", "bucket", "uses"]
-        for batch in _slices(batches):
+        for batch in slices(batches, "text", TEXT_BYTES):
             shingles, offsets = shingle_sets(batch.column("text"), width)
             counts += np.bincount(_bucket(shingles), minlength=len(counts))
             n = batch.num_rows
@@ -156,7 +147,7 @@ def _signature_rows(width: int, percent: int, cost) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in _slices(batches):
+        for batch in slices(batches, "text", TEXT_BYTES):
             shingles, offsets = shingle_sets(batch.column("text"), width)
             keys = _set_keys(shingles, offsets)
             fresh = np.zeros(len(keys), bool)
@@ -175,47 +166,46 @@ def _signature_rows(width: int, percent: int, cost) -> Callable:
     return run
 
 
-def _set_rows(width: int, wanted, most: int | None) -> Callable:
-    """(set_id, shingles) of the documents whose bucket is wanted.
-
-    ``most``: only that many of the smallest hashes, and of these the upper half of the bits.
-    """
+def _set_rows(width: int, wanted, brief: bool) -> Callable:
+    """(set_id, shingles) of the documents whose bucket is wanted; ``brief``: the upper two bytes of each hash only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches, "text", TEXT_BYTES):
             batch = batch.filter(pa.array(wanted.value[batch.column("bucket").to_numpy()]))
             if not batch.num_rows:
                 continue
             shingles, offsets = shingle_sets(batch.column("text"), width)
-            ends = offsets[1:]
-            if most is not None:
-                ends = np.minimum(ends, offsets[:-1] + most)
-                shingles = (shingles >> np.uint64(32)).astype(np.uint32)
-            raw = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], ends, strict=True)]
+            if brief:
+                shingles = (shingles >> np.uint64(48)).astype(np.uint16)
+            raw = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(raw, pa.binary())], names=["set_id", "shingles"])
 
     return run
 
 
-def sets_of(docs: DataFrame, members: DataFrame, width: int, most: int | None = None) -> DataFrame:
+def sets_of(docs: DataFrame, members: DataFrame, width: int, brief: bool = False) -> DataFrame:
     """The members with their shingles. A bitmap of fixed size tells tasks which documents are needed."""
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << WANTED_BITS)).cast("int").alias("bucket")
     marks = members.select(F.col("set_id").alias("doc_id")).select(bucket).distinct().toArrow().column("bucket").to_numpy()
     bitmap = np.zeros(1 << WANTED_BITS, bool)
     bitmap[marks] = True
     wanted = docs.sparkSession.sparkContext.broadcast(bitmap)
-    sets = docs.select("doc_id", bucket, "text").mapInArrow(_set_rows(width, wanted, most), "set_id long, shingles binary")
+    sets = docs.select("doc_id", bucket, "text").mapInArrow(_set_rows(width, wanted, brief), "set_id long, shingles binary")
     return members.join(sets, "set_id")
 
 
-def similar_samples(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets can link, by their smallest hashes: all up to the smaller of the two samples' ends."""
-    end = min(a[-1] if len(a) >= SAMPLE else b[-1], b[-1] if len(b) >= SAMPLE else a[-1])
-    if len(a) < SAMPLE and len(b) < SAMPLE:
-        end = max(a[-1], b[-1])
-    a, b = a[: np.searchsorted(a, end, "right")], b[: np.searchsorted(b, end, "right")]
-    shared = len(np.intersect1d(a, b))
-    return 100 * shared >= (percent - 25) * (len(a) + len(b) - shared)
+def numbered_fingerprints(shingles: np.ndarray) -> np.ndarray:
+    """Ascending fingerprints, equal ones told apart by a number, so that sets of them intersect like bags."""
+    repeat = np.arange(len(shingles)) - np.searchsorted(shingles, shingles)
+    return shingles.astype(np.int64) << 32 | repeat
+
+
+def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets can link. Different shingles may share a fingerprint, which only adds to the overlap found."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
 def _possible_members(percent: int) -> Callable:
@@ -224,11 +214,11 @@ def _possible_members(percent: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
         table = table.take(first)
-        sets = [np.frombuffer(x.as_py(), np.uint32) for x in table.column("shingles")]
+        sets = [numbered_fingerprints(np.frombuffer(x.as_py(), np.uint16)) for x in table.column("shingles")]
         keep = np.zeros(len(ids), bool)
         for i in range(len(ids)):
             for j in range(i):
-                if not (keep[i] and keep[j]) and similar_samples(sets[i], sets[j], percent):
+                if not (keep[i] and keep[j]) and may_link(sets[i], sets[j], percent):
                     keep[i] = keep[j] = True
         return table.select(["leader", "set_id", "n_shingles"]).filter(pa.array(keep))
 
@@ -296,7 +286,7 @@ def set_links(docs: DataFrame, classes: DataFrame, cost, width: int, percent: in
     shared = shared.where("leader != last").select("leader", "set_key").distinct()
     families = stored(shared.join(classes, "set_key").select("leader", "set_id", "n_shingles"), "shingle-families")
     crowded = families.groupBy("leader").count().where(F.col("count") > SMALL_FAMILY)
-    small = sets_of(docs, families.join(crowded, "leader", "left_anti"), width, SAMPLE)
+    small = sets_of(docs, families.join(crowded, "leader", "left_anti"), width, brief=True)
     small = small.groupBy("leader").applyInArrow(_possible_members(percent), "leader long, set_id long, n_shingles long")
     families = stored(small.union(families.join(crowded, "leader", "left_semi").select(small.columns)), "near-families")
 
@@ -359,9 +349,10 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 75) ->
     stays. All columns are kept.
     """
     found = near_duplicates(documents, width, percent)
-    dropped = found.where("component_id != doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    repeated = documents.groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1").select("_repeated")
-    same = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    dropped = found.where("component_id != doc_id").select(F.col("doc_id").alias("dropped")).distinct()
+    repeated = documents.groupBy(F.col("doc_id").alias("repeated")).agg(F.count("*").alias("rows")).where("rows > 1")
+    same = documents["doc_id"].eqNullSafe(repeated["repeated"])
     once = documents.join(repeated, same, "left_anti")
     again = documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(again).join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    kept = once.unionByName(again)
+    return kept.join(dropped, kept["doc_id"] == dropped["dropped"], "left_anti")
