@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismolake.llm.tables import stored
-from seismolake.llm.tokens import words_and_endings
+from seismolake.llm.tokens import slices, words_and_endings
 
 CLASSES = 64
 UNIT_SHARE = 2**-14  # words that are units of their own: at most 2^14
@@ -34,19 +34,17 @@ LOCAL_SHARE = 2**-20  # words whose counts every task holds: at most 2^20
 ENDINGS = 2048
 CONTEXTS = 128
 SWEEPS = 8
-ROWS_AT_ONCE = 2000
+TEXT_BYTES = 2 << 20
 #: The token that ends every text; words have other hashes.
 END = np.uint64(1)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Batches with their words' hashes and ending groups, each text closed by END, and the texts' offsets."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
-            words, endings, offsets = words_and_endings(part.column("text"))
-            groups = (endings % np.uint64(ENDINGS)).astype(np.int64)
-            yield part, np.insert(words, offsets[1:], END), np.insert(groups, offsets[1:], ENDINGS), offsets + np.arange(len(offsets))
+    for part in slices(batches, "text", TEXT_BYTES):
+        words, endings, offsets = words_and_endings(part.column("text"))
+        groups = (endings % np.uint64(ENDINGS)).astype(np.int64)
+        yield part, np.insert(words, offsets[1:], END), np.insert(groups, offsets[1:], ENDINGS), offsets + np.arange(len(offsets))
 
 
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,7 +44,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half times the corpus takes."""
-    rows = mixing.copies(load(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, max_repeats=2)
+    documents = load(spark, data_dir, "documents").select("doc_id", "source", "text")
+    rows = mixing.copies(documents, weights=(5, 2, 1), share=1.5, max_repeats=2)
     taken = (F.col("_size") * F.col("_copies")).alias("taken")
     return rows.select(
         "doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), taken

@@ -23,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_AT_ONCE = 500
+from seismolake.llm.tokens import slices
+
+TEXT_BYTES = 2 << 20
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -246,12 +248,10 @@ def _around(page: Lines, element: int) -> Iterator[int]:
 
 
 def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
-            texts = [extract(html.as_py() or "") for html in part.column("html")]
-            rows = {"page_id": part.column("page_id"), "url": part.column("url"), "text": pa.array(texts, pa.string())}
-            yield pa.RecordBatch.from_pydict(rows)
+    for part in slices(batches, "html", TEXT_BYTES):
+        texts = [extract(html.as_py() or "") for html in part.column("html")]
+        rows = {"page_id": part.column("page_id"), "url": part.column("url"), "text": pa.array(texts, pa.string())}
+        yield pa.RecordBatch.from_pydict(rows)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -67,6 +67,6 @@ def copies(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
 def mix(documents: DataFrame, **settings) -> DataFrame:
     """The mixed documents themselves: each row as many times as the mix takes it, all columns kept."""
-    rows = copies(documents, **settings).where("_copies > 0")
-    repeated = rows.select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    return repeated.drop("_copy")
+    packed = documents.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    rows = copies(packed, **settings).where("_copies > 0")
+    return rows.select("document", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("document.*")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 SEPARATORS = (9, 10, 11, 12, 13, 32)
 _BASE = 0x9E3779B97F4A7C13
 #: Bytes hashed in one go; bounds the working memory whatever the length of the texts.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 512 << 10
 #: What a row counts besides its text when batches are cut by size.
 ROW_BYTES = 64
 
@@ -48,8 +48,7 @@ def _separator() -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         p = np.full(size, base, np.uint64)
@@ -58,6 +57,17 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@lru_cache(maxsize=1)
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers_up_to(CHUNK_BYTES + (64 << 10))
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse. Only a word of extreme length makes a block need more than are kept."""
+    kept = _kept_powers()
+    return kept if size <= len(kept[0]) else _powers_up_to(size)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Record batches in parts of about ``size`` bytes of text; a part exceeds that by at most one text."""
     for batch in batches:
@@ -91,7 +101,7 @@ def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     after[breaks] = True
     start = np.flatnonzero(~space & before[:-1])
     end = np.flatnonzero(~space & after[1:]) + 1
-    up, down = _powers(1 << max(16, int(n).bit_length()))
+    up, down = _powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_values()[data] * up[:n], out=sums[1:])
     return mix((sums[end] - sums[start]) * down[start]), start, end

@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismolake.llm.tokens import word_hashes
+from seismolake.llm.tokens import slices, word_hashes
 
-ROWS_AT_ONCE = 1000
+TEXT_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -50,14 +50,12 @@ def _word_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _example_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
-            raw = [words.tobytes() for words in _word_sets(part.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("member"), part.column("positive"), part.column("prior"), pa.array(raw, pa.binary())],
-                names=["member", "positive", "prior", "words"],
-            )
+    for part in slices(batches, "text", TEXT_BYTES):
+        raw = [words.tobytes() for words in _word_sets(part.column("text"))]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("member"), part.column("positive"), part.column("prior"), pa.array(raw, pa.binary())],
+            names=["member", "positive", "prior", "words"],
+        )
 
 
 def select_features(word: np.ndarray, positive: np.ndarray, counts: tuple[int, int], most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,21 +151,19 @@ def train(documents: DataFrame, labels: DataFrame, learn: Column, settings: Sett
 def _score_rows(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights, biases = model.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                words, offsets = word_hashes(part.column("text"))
-                logit = np.tile(biases, (part.num_rows, 1))
-                if len(vocabulary) and len(words):
-                    column = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-                    hit = np.flatnonzero(vocabulary[column] == words)
-                    text = np.searchsorted(offsets, hit, "right") - 1
-                    once = np.unique(text * len(vocabulary) + column[hit])
-                    np.add.at(logit, once // len(vocabulary), weights[once % len(vocabulary)])
-                score = (1 / (1 + np.exp(-np.clip(logit, -30, 30)))).mean(axis=1)
-                others = [part.column(i) for i, name in enumerate(part.schema.names) if name != "text"]
-                names = [name for name in part.schema.names if name != "text"]
-                yield pa.RecordBatch.from_arrays([*others, pa.array(score)], names=[*names, "score"])
+        for part in slices(batches, "text", TEXT_BYTES):
+            words, offsets = word_hashes(part.column("text"))
+            logit = np.tile(biases, (part.num_rows, 1))
+            if len(vocabulary) and len(words):
+                column = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+                hit = np.flatnonzero(vocabulary[column] == words)
+                text = np.searchsorted(offsets, hit, "right") - 1
+                once = np.unique(text * len(vocabulary) + column[hit])
+                np.add.at(logit, once // len(vocabulary), weights[once % len(vocabulary)])
+            score = (1 / (1 + np.exp(-np.clip(logit, -30, 30)))).mean(axis=1)
+            others = [part.column(i) for i, name in enumerate(part.schema.names) if name != "text"]
+            names = [name for name in part.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(score)], names=[*names, "score"])
 
     return run
 
@@ -190,5 +186,5 @@ def score(documents: DataFrame, model: pa.Table) -> DataFrame:
 
 def without_toxic(documents: DataFrame, model: pa.Table, threshold: float = 0.5) -> DataFrame:
     """The documents that score below the threshold, with all their columns. Rows without doc_id stay."""
-    toxic = score(documents, model).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic")).distinct()
-    return documents.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    toxic = score(documents, model).where(F.col("score") >= threshold).select(F.col("doc_id").alias("toxic_id")).distinct()
+    return documents.join(toxic, documents["doc_id"] == toxic["toxic_id"], "left_anti")
