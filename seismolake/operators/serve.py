@@ -33,12 +33,13 @@ _BODY_DDL = ", ".join(f"{c} VARIANT" for c in env.FLAT_COLUMNS + ["pipeline_type
 
 
 def visible_serving_objects(objects: DataFrame) -> DataFrame:
-    """Objects under a projected partition: a real date from the start day on, an unpadded hour."""
+    """Objects under a projected partition: a real date from the start day to today (UTC), an unpadded hour."""
     p = F.col("file_path")
     dt = F.regexp_extract(p, SERVING_PATH, 1)
     hour = F.regexp_extract(p, SERVING_PATH, 2)
     day = F.try_to_date(dt, "yyyy-MM-dd")
-    real = day.isNotNull() & (F.date_format(day, "yyyy-MM-dd") == dt) & (dt >= PROJECTION_START)
+    today = timefmt.utc_date(F.unix_millis(F.current_timestamp()))
+    real = day.isNotNull() & (F.date_format(day, "yyyy-MM-dd") == dt) & (dt >= PROJECTION_START) & (dt <= today)
     return objects.where(p.rlike(SERVING_PATH) & F.coalesce(real, F.lit(False))).withColumns({"dt": dt, "hour": hour})
 
 
@@ -80,6 +81,13 @@ def view_projection(rows: DataFrame) -> DataFrame:
     )
 
 
+def view_sql(table: str) -> str:
+    """:func:`view_projection` of a catalog table as SQL, for a view that outlives the session."""
+    times = {"event_time": "event_time_ms", "updated_time": "updated_ms"}
+    columns = [f"timestamp_seconds(({times[c]} - {times[c]} % 1000) DIV 1000) AS {c}" if c in times else c for c in VIEW_COLUMNS]
+    return f"SELECT {', '.join(columns)} FROM {table}"
+
+
 def serving_view(batch: DataFrame, stream: DataFrame) -> DataFrame:
     """Bag union of the curated table and the stream table, in view column order."""
     return view_projection(batch).unionByName(view_projection(stream))

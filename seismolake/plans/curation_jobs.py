@@ -78,14 +78,6 @@ def append_new_revisions(objects: DataFrame, stored: DataFrame, path: str) -> Da
     return fresh
 
 
-def curated_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the curated history with each revision once, to a new folder swapped in whole."""
-    folder = session.run_folder(spark, "curated-compaction")
-    path = f"{folder}/curated"
-    zones.replace_curated(curate.compact_history(tables.curated_history(spark, data_dir)), path)
-    return spark.read.schema(curate.CURATED_DDL).parquet(path).select(*curate.CURATED_COLUMNS)
-
-
 def curated_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the curated history out as a partitioned table, register it, and count per partition."""
     folder = session.run_folder(spark, "curated-inventory")

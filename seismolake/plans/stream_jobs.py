@@ -14,6 +14,7 @@ from seismolake import session
 from seismolake.functions import envelope as env
 from seismolake.operators import monitor, route, state
 from seismolake.sources import tables, zones
+from seismolake.streaming import router
 
 
 def routed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,12 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route of every delivery: malformed, dropped, dead or accepted, with alert flag and hour."""
-    return route.route_report(routed(spark, data_dir))
+    """Run the checkpointed router over the stream, all its outputs included, and return every delivery's route."""
+    folder = session.run_folder(spark, "stream-route")
+    sinks = router.RouterSinks(f"{folder}/router")
+    router.append_log(tables.stream_records(spark, data_dir), f"{folder}/stream_log")
+    router.start_router(spark, f"{folder}/stream_log", sinks).awaitTermination()
+    return route.route_report(router.read_deliveries(spark, sinks))
 
 
 def flatten_stream(spark: SparkSession, data_dir: str) -> DataFrame:

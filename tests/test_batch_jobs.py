@@ -269,7 +269,7 @@ def _visible(data_dir):
             day = dt.date.fromisoformat(m.group(1))
         except ValueError:
             continue
-        if day.isoformat() != m.group(1) or m.group(1) < "2024-01-01":
+        if day.isoformat() != m.group(1) or not "2024-01-01" <= m.group(1) <= dt.datetime.now(dt.UTC).date().isoformat():
             continue
         body = _loads(o["body"])
         if not isinstance(body, dict):
