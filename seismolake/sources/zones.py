@@ -82,6 +82,13 @@ def repair_partitions(spark: SparkSession, table: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
+def register_written(spark: SparkSession, table: str, partitions: list[dict[str, str]]) -> None:
+    """Register just these partitions, without listing the table's folders."""
+    if partitions:
+        specs = " ".join("PARTITION (" + ", ".join(f"{c} = '{v}'" for c, v in p.items()) + ")" for p in partitions)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+
+
 def append_curated(rows: DataFrame, path: str) -> None:
     """Append curated rows as Parquet, one write task per touched partition."""
     out = rows.select(*curate.CURATED_COLUMNS).transform(clustered, "dt", "hour")
