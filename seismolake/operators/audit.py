@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismolake import rules
@@ -88,3 +88,38 @@ def alert_outcomes(first_alerts: DataFrame, newest: DataFrame, threshold: float
     )
     rows = both.where(alerted | F.coalesce(significant, F.lit(False)))
     return rows.select("quake_id", "first_alert_ms", "alert_mag", "final_mag", outcome.alias("outcome"))
+
+
+def coverage_gaps(polls: DataFrame, curated: DataFrame, window_ms: int = rules.HOUR_MS) -> DataFrame:
+    """Stretches of time between successful polls that none of them covered, per feed.
+
+    ``polls`` needs feed, polled_at and ``parsed``, whether the body was a
+    feature collection. A successful poll covers the ``window_ms`` before it.
+    ``failed_polls`` counts the feed's other polls within the gap's two ends;
+    ``known_events`` the curated events of the feed's network that happened in
+    the gap, found by joining on feed and day.
+    """
+    at = F.unix_micros("polled_at")
+    in_order = Window.partitionBy("feed").orderBy("polled_at", F.col("parsed").desc())
+    failed = F.sum((~F.col("parsed")).cast("bigint")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    good = polls.select("feed", "polled_at", "parsed", at.alias("at"), failed.alias("failed")).where("parsed")
+    good = good.withColumns({"next": F.lead("at").over(in_order), "failed_then": F.lead("failed").over(in_order)})
+    gaps = good.where(F.col("next") - F.col("at") > window_ms * 1000).select(
+        "feed", F.col("at").alias("start"), (F.col("next") - window_ms * 1000).alias("end"), (F.col("failed_then") - F.col("failed")).alias("failed_polls")
+    )
+
+    day = rules.DAY_MS * 1000
+    lengths = [r.n for r in gaps.select(F.length("feed").alias("n")).distinct().collect()]  # of network codes
+    events = curated.where("event_time_ms is not null").select("quake_id", (F.col("event_time_ms") * 1000).alias("time")).distinct()
+    prefixes = F.array_distinct(F.array(*[F.substring("quake_id", 1, n) for n in lengths])) if lengths else F.array(F.lit(""))
+    events = events.select("quake_id", "time", F.explode(prefixes).alias("feed"), F.floor(F.col("time") / day).alias("day"))
+    days = F.sequence(F.floor(F.col("start") / day), F.floor(F.col("end") / day))
+    found = gaps.withColumn("day", F.explode(days)).join(events, ["feed", "day"]).where("time > start and time < end")
+    known = found.groupBy("feed", "start").agg(F.count_distinct("quake_id").alias("known_events"))
+    return gaps.join(known, ["feed", "start"], "left").select(
+        "feed",
+        F.timestamp_micros("start").alias("gap_start"),
+        F.timestamp_micros("end").alias("gap_end"),
+        "failed_polls",
+        F.coalesce("known_events", F.lit(0)).alias("known_events"),
+    )

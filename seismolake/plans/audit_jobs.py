@@ -19,3 +19,9 @@ def alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts judged by the curated magnitudes, and significant events that raised none."""
     routed = route.route_records(tables.stream_records(spark, data_dir))
     return audit.alert_outcomes(monitor.first_alert_per_event(routed), history.newest_revisions(tables.curated_history(spark, data_dir)))
+
+
+def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of time that no successful poll of a feed covered."""
+    polls = ingest.readable_polls(tables.feed_polls(spark, data_dir))
+    return audit.coverage_gaps(polls, tables.curated_history(spark, data_dir))

@@ -123,3 +123,26 @@ def test_failed_compaction_leaves_the_old_zone_and_files_follow_volume(spark, mo
     archive_jobs.compact_archive(spark, objects, root, file_bytes=1000)  # more volume than one file holds
     assert sorted(map(str, archive_jobs.read_compacted(spark, root)[0].collect())) == before
     assert files()[1] > 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gaps_lie_between_successful_polls(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    polls = {}
+    for feed, at, body in rows_of(data_dir, "feed_polls", "feed, epoch_ms(polled_at), body"):
+        try:
+            document = json.loads(body)
+        except (TypeError, ValueError):
+            document = None
+        polls.setdefault(feed, []).append((at, isinstance(document, dict) and isinstance(document.get("features"), list)))
+    events = rows_of(data_dir, "curated_history", "DISTINCT quake_id, event_time_ms")
+    want = set()
+    for feed, found in polls.items():
+        good = sorted(at for at, ok in found if ok)
+        for a, b in zip(good, good[1:]):
+            if b - a > 3_600_000:
+                known = {i for i, t in events if i.startswith(feed) and t is not None and a < t < b - 3_600_000}
+                want.add((feed, a, b - 3_600_000, sum(a < at < b for at, ok in found if not ok), len(known)))
+    rows = audit_jobs.feed_coverage_gaps(spark, data_dir).collect()
+    got = {(r.feed, round(r.gap_start.timestamp() * 1000), round(r.gap_end.timestamp() * 1000), r.failed_polls, r.known_events) for r in rows}
+    assert got == want and len(rows) == len(want) > 0

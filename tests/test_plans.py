@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from seismolake.operators import route, serve, state
 from seismolake.plans import serving_jobs
 from seismolake.sources import tables
@@ -52,3 +54,19 @@ def test_serving_layer_keeps_its_names(spark, sf0001):
     assert {t.name for t in spark.catalog.listTables()} == before
     assert spark.table("earthquakes_serving").count() == rows
     assert spark.table("earthquakes_curated").count() + spark.table("earthquakes_stream").count() == rows
+
+
+def test_day_filters_on_the_view_reach_both_scans(spark, sf0001):
+    view = serving_jobs.serving_view(spark, sf0001).where("dt = '2026-03-20' and hour = '5'")
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    json_scan, parquet_scan = (next(line for line in plan.splitlines() if f"FileScan {kind}" in line) for kind in ("json", "parquet"))
+    assert "PartitionFilters: [isnotnull(dt" in json_scan and "2026-03-20" in json_scan.split("PartitionFilters")[1].split("]")[0]
+    assert "EqualTo(dt,2026-03-20)" in parquet_scan
+
+
+def test_stream_table_ends_today(spark):
+    now = datetime.datetime.now(datetime.UTC).date()
+    days = [now, now + datetime.timedelta(days=2), datetime.date(2023, 12, 31), datetime.date(2024, 1, 1)]
+    rows = [(f"serving/dt={day}/hour=5/x.json", '{"quake_id": "x"}') for day in days]
+    seen = serve.stream_table_rows(spark.createDataFrame(rows, "file_path STRING, body STRING"))
+    assert {r.dt for r in seen.collect()} == {str(now), "2024-01-01"}
