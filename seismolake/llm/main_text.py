@@ -14,7 +14,7 @@ take most of the text: containers of the text often carry one.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -46,12 +46,14 @@ LABELS = frozenset(
 #: Readers may write more than the author, so these labels count unless they take nearly all of the text.
 COMMENTS = frozenset("comment comments disqus replies".split())
 _LABEL_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 REGIONS = ("article", "main")
 #: Elements that can hold a whole text; lists, tables and quotations are parts of one.
 CONTAINERS = frozenset("article body div main section".split())
 #: An element that begins closes an open one of the same kind, unless one of these lies between.
 CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th", "option": "option"}
 SCOPES = frozenset("article aside blockquote body div dl main ol section table ul".split())
+SCOPE = "any scope"
 
 
 class Lines(HTMLParser):
@@ -60,6 +62,7 @@ class Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, int, bool]] = []  # tag, number, whether its text counts
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in the stack each tag is; scopes under SCOPE
         self.parents: list[int] = []
         self.tags_of: list[str] = []
         self.labels_of: list[frozenset[str]] = []
@@ -67,6 +70,23 @@ class Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
 
+    def _push(self, tag: str, counts: bool) -> None:
+        self.places[tag].append(len(self.stack))
+        if tag in SCOPES:
+            self.places[SCOPE].append(len(self.stack))
+        self.stack.append((tag, len(self.parents) - 1, counts))
+
+    def _last(self, tag: str) -> int:
+        return self.places[tag][-1] if self.places[tag] else -1
+
+    def _close(self, place: int) -> None:
+        """Close the element at this place of the stack and all inside it."""
+        for tag, _, _ in self.stack[place:]:
+            self.places[tag].pop()
+            if tag in SCOPES:
+                self.places[SCOPE].pop()
+        del self.stack[place:]
+
     def _open(self) -> tuple[int, bool]:
         return (self.stack[-1][1], self.stack[-1][2]) if self.stack else (-1, True)
 
@@ -91,14 +111,11 @@ class Lines(HTMLParser):
             return
         self.end_line()
         if tag in CLOSES:
-            for k in range(len(self.stack) - 1, -1, -1):
-                if self.stack[k][0] in CLOSES[tag].split():
-                    del self.stack[k:]
-                    break
-                if self.stack[k][0] in SCOPES:
-                    break
+            place = max(self._last(other) for other in CLOSES[tag].split())
+            if place > self._last(SCOPE):
+                self._close(place)
         parent, counts = self._open()
-        inside = any(name in REGIONS for name, _, _ in self.stack)
+        inside = any(self.places[name] for name in REGIONS)
         if tag == "main":
             counts = True  # an element that was never closed must not hide the text
         elif tag in OUTSIDE or (tag == "header" and not inside) or hidden:
@@ -106,7 +123,7 @@ class Lines(HTMLParser):
         self.parents.append(parent)
         self.tags_of.append(tag)
         self.labels_of.append(labels)
-        self.stack.append((tag, len(self.parents) - 1, counts))
+        self._push(tag, counts)
 
     def _labels(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
         """Words by which an element declares itself as something else than the text."""
@@ -126,13 +143,10 @@ class Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        for k in range(len(self.stack) - 1, -1, -1):
-            if self.stack[k][0] == tag:
-                self.end_line()
-                del self.stack[k:]
-                return
-            if self.stack[k][0] in SCOPES and tag in CLOSES:
-                return
+        place = self._last(tag)
+        if place > (self._last(SCOPE) if tag in CLOSES else -1):
+            self.end_line()
+            self._close(place)
 
     def handle_data(self, data: str) -> None:
         if self._open()[1]:
@@ -167,6 +181,30 @@ def _content(lines: list[tuple[str, int, int]]) -> tuple[list[int], list[bool]]:
     return size.tolist(), content_lines(size / np.array([max(tags, 1) for _, tags, _ in lines])).tolist()
 
 
+def _held(page: Lines, lines: list[tuple[int, int]], closed: str = "") -> list[int]:
+    """Characters of the (element, characters) lines in each element; those in ``closed`` elements count nowhere.
+
+    Elements are numbered in page order, so parents come before their
+    children. The last item, at -1, stands for what no element holds.
+    """
+    held = [0] * (len(page.parents) + 1)
+    for element, n in lines:
+        held[element] += n
+    for e in range(len(page.parents) - 1, -1, -1):
+        if page.tags_of[e] == closed:
+            held[e] = 0
+        held[page.parents[e]] += held[e]
+    return held
+
+
+def _within(page: Lines, marked: list[bool], closed: str = "") -> list[bool]:
+    """Whether each element is marked or inside a marked one, looking no further up than ``closed`` elements."""
+    out = [*marked, False]
+    for e, parent in enumerate(page.parents):
+        out[e] = page.tags_of[e] != closed and (out[e] or out[parent])
+    return out
+
+
 def _without_labelled(page: Lines) -> list[tuple[str, int, int]]:
     """The lines outside elements that declare themselves as something else.
 
@@ -174,33 +212,31 @@ def _without_labelled(page: Lines) -> list[tuple[str, int, int]]:
     cluster's text, nor on smaller ones that hold most of it together. The
     tags of lines that go count for the next line.
     """
-    labelled = []  # elements with labels around each line, up to <main>
-    for _, _, element in page.lines:
-        path = []
-        while element >= 0 and page.tags_of[element] != "main":
-            if page.labels_of[element]:
-                path.append(element)
-            element = page.parents[element]
-        labelled.append(path)
-    if not any(labelled):
+    if not any(page.labels_of):
         return page.lines
     size, content = _content(page.lines)
-    total = sum(n for n, chosen in zip(size, content, strict=True) if chosen)
+    chosen = [(element, n) for (_, _, element), n, text in zip(page.lines, size, content, strict=True) if text]
+    total = sum(n for _, n in chosen)
 
     def most(n: int, label: str) -> bool:
         return n > (0.9 if label in COMMENTS else 0.5) * total
 
-    held: Counter[int] = Counter()
-    for path, n, chosen in zip(labelled, size, content, strict=True):
-        held.update(dict.fromkeys(path if chosen else (), n))
-    left = {e: {w for w in page.labels_of[e] if not most(held[e], w)} for path in labelled for e in path}
+    # Labels reach down to the lines of an element, but not into <main>.
+    held = _held(page, chosen, closed="main")
+    left = [frozenset(w for w in labels if not most(n, w)) for labels, n in zip(page.labels_of, held, strict=False)]
+    around = [frozenset()] * (len(left) + 1)
+    for e, words in enumerate(left):
+        if page.tags_of[e] != "main":
+            above = around[page.parents[e]]
+            around[e] = above if words <= above else above | words
     together: Counter[str] = Counter()
-    for path, n, chosen in zip(labelled, size, content, strict=True):
-        together.update(dict.fromkeys({w for e in path for w in left[e]} if chosen else (), n))
-    others = {e for e, words in left.items() if any(not most(together[w], w) for w in words)}
+    for element, n in chosen:
+        together.update(dict.fromkeys(around[element], n))
+    other = {w for w in together.keys() | frozenset().union(*left) if not most(together[w], w)}
+    gone = _within(page, [not other.isdisjoint(words) for words in left], closed="main")
     out, carried = [], 0
-    for (text, tags, element), path in zip(page.lines, labelled, strict=True):
-        if others.isdisjoint(path):
+    for text, tags, element in page.lines:
+        if not gone[element]:
             out.append((text, tags + carried, element))
             carried = 0
         else:
@@ -211,7 +247,9 @@ def _without_labelled(page: Lines) -> list[tuple[str, int, int]]:
 def extract(html: str, share: float = 0.7) -> str:
     """The blocks of the main text, joined by empty lines; empty if there is none."""
     page = Lines()
-    page.feed(html)
+    last = html.rfind(">") + 1
+    unfinished = _TAG_START.search(html, last)  # a tag that the page breaks off in is no text
+    page.feed(html[: unfinished.start()] if unfinished else html)
     page.close()
     page.end_line()
     lines = _without_labelled(page) if page.lines else []
@@ -219,32 +257,20 @@ def extract(html: str, share: float = 0.7) -> str:
         return ""
     size, content = _content(lines)
 
-    above: list[list[int]] = []  # elements around each line, outermost first
-    for _, _, element in lines:
-        path = []
-        while element >= 0:
-            path.append(element)
-            element = page.parents[element]
-        above.append(path[::-1])
-    held: dict[int, int] = {}
-    for path, n, chosen in zip(above, size, content, strict=True):
-        for element in path if chosen else ():
-            held[element] = held.get(element, 0) + n
-    regions = [e for e in held if page.tags_of[e] in REGIONS and not any(page.tags_of[x] in REGIONS for x in _around(page, e))]
+    chosen = [(element, n) for (_, _, element), n, text in zip(lines, size, content, strict=True) if text]
+    held = _held(page, chosen)
+    region = [tag in REGIONS for tag in page.tags_of]
+    around = _within(page, region)
+    regions = [e for e, is_region in enumerate(region) if is_region and held[e] and not around[page.parents[e]]]
     if regions:
-        inside = {e for e in regions if held[e] >= (1 - share) * max(held[x] for x in regions)}
+        most = max(held[e] for e in regions)
+        inside = {e for e in regions if held[e] >= (1 - share) * most}
     else:
-        total = sum(n for n, chosen in zip(size, content, strict=True) if chosen)
-        whole = [e for e in held if held[e] == total and page.tags_of[e] in CONTAINERS]
+        total = sum(n for _, n in chosen)
+        whole = [e for e, tag in enumerate(page.tags_of) if held[e] == total and tag in CONTAINERS]
         inside = {max(whole)} if whole else set()  # the innermost has the highest number
-    return "\n\n".join(text for (text, _, _), path in zip(lines, above, strict=True) if not inside or inside & {*path})
-
-
-def _around(page: Lines, element: int) -> Iterator[int]:
-    element = page.parents[element]
-    while element >= 0:
-        yield element
-        element = page.parents[element]
+    kept = _within(page, [e in inside for e in range(len(region))])
+    return "\n\n".join(text for text, _, element in lines if not inside or kept[element])
 
 
 def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from seismolake.llm import cover_tree
@@ -71,3 +73,14 @@ def test_labels_on_the_text_itself_do_not_remove_it():
     assert extract(f"<body><div>{widgets}</div>{side}</body>") == "\n\n".join(long)
     comments = f"<div id='comments'>{text * 4}</div>"
     assert extract(f"<body><div class='with-comments'><div>{text}</div>{comments}</div></body>") == "\n\n".join(long)
+
+
+def test_deep_and_broken_pages_take_linear_time():
+    deep = 40_000
+    begun = time.monotonic()
+    assert extract("<div class='x'>" * deep + LONG + "</div>" * deep) == LONG
+    assert extract("<div class='ad'>" * deep + LONG) == LONG
+    assert extract("<div class='x'>a b" * deep).count("a b") == deep
+    assert extract("<li><div>" + "<x>" * deep + LONG + "</li>" * deep) == LONG
+    assert extract(f"<p>{LONG}</p>" + "<a " * deep) == LONG
+    assert time.monotonic() - begun < 20
