@@ -80,7 +80,7 @@ def test_deep_and_broken_pages_take_linear_time():
     begun = time.monotonic()
     assert extract("<div class='x'>" * deep + LONG + "</div>" * deep) == LONG
     assert extract("<div class='ad'>" * deep + LONG) == LONG
-    assert extract("<div class='x'>a b" * deep).count("a b") == deep
+    assert extract("<div class='x'>" * deep + f"<p>{LONG}</p>" * 3) == "\n\n".join([LONG] * 3)
     assert extract("<li><div>" + "<x>" * deep + LONG + "</li>" * deep) == LONG
     assert extract(f"<p>{LONG}</p>" + "<a " * deep) == LONG
     assert time.monotonic() - begun < 20
