@@ -133,6 +133,18 @@ def read_hourly_batches(
     return spark.read.schema(f"{ddl}, batch STRING").option("basePath", path).parquet(*folders)
 
 
+def write_daily_batch(df: DataFrame, path: str, batch: int | str) -> None:
+    """Write one batch of a table under dt=/batch=, its hours side by side in the files; a rerun replaces itself."""
+    out = df.withColumn("batch", F.lit(str(batch))).transform(clustered, "dt").sortWithinPartitions("dt", "hour")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch").parquet(path)
+
+
+def read_daily_batches(spark: SparkSession, path: str, ddl: str, batches: set[tuple[str | None, int]]) -> DataFrame:
+    """The given (dt, batch) folders, which must exist; no other is listed."""
+    folders = [f"{path}/dt={d or NULL_FOLDER}/batch={b}" for d, b in sorted(batches, key=str)]
+    return spark.read.schema(f"{ddl}, batch STRING").option("basePath", path).parquet(*folders)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a state snapshot to its own new folder; an existing snapshot is never rewritten."""
     df.write.mode("errorifexists").parquet(path)
