@@ -10,11 +10,11 @@ together; what remains is split into the next level's nodes and in the end
 compared exactly, in double precision.
 
 Equal vectors are one point with a count. Blocks have a bounded size, a
-crowded pivot having several, and only pairs of blocks that the same bound
-allows meet in a task. A task returns link counts and a spanning forest of
+crowded pivot having several, and a vector meets only those other blocks
+whose border and ball are within the link distance of it. A task returns link counts and a spanning forest of
 the links, so a group of n near copies costs about n rows and not n^2.
-Where vectors have no neighbourhood structure at all the bounds of blocks
-prune little, and the number of compared blocks grows with its square.
+Where vectors have no neighbourhood structure at all these bounds prune
+little, and the number of compared blocks grows with its square.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ PIVOT_SAMPLE = 4096
 RADII = (0.5, 0.25, 0.125, 0.0625)
 SLACK = 1e-5
 SMALL = 1 << 14
+MEETING_ROWS = 1 << 14
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -195,6 +196,19 @@ def _level_rows(table: pa.Table) -> pa.Table:
     )
 
 
+def _present_centres(levels: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Levels of some points of a tree, by position among them; nodes whose centre is missing take a member as theirs.
+
+    at: the points' places in the whole tree, ascending.
+    """
+    out = np.empty_like(levels)
+    for k in range(levels.shape[1]):
+        centres, member, node = np.unique(levels[:, k], return_index=True, return_inverse=True)
+        place = np.minimum(np.searchsorted(at, centres), len(at) - 1)
+        out[:, k] = np.where(at[place] == centres, place, member)[node]
+    return out
+
+
 def _pair_rows(cosine: float) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         lo, hi = table.column("lo")[0].as_py(), table.column("hi")[0].as_py()
@@ -205,7 +219,7 @@ def _pair_rows(cosine: float) -> Callable:
             rows = table.filter(pa.array(block == side))
             if not rows.num_rows:
                 return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-            levels = np.array(rows.column("levels").to_pylist(), np.int64)
+            levels = _present_centres(np.array(rows.column("levels").to_pylist(), np.int64), rows.column("at").to_numpy())
             sides.append((Tree(unit_rows(rows.column("vector")), levels), rows.column("copies").to_numpy(), rows.column("id").to_numpy()))
             if lo == hi:
                 sides *= 2
@@ -241,6 +255,39 @@ def _pivot_rows(shared) -> Callable:
     return run
 
 
+def _meeting_rows(shared, cosine: float) -> Callable:
+    """Each vector once for every pair (lo, hi) of its own block and one that can hold a link of it.
+
+    A vector x of pivot p has links among the vectors of pivot q only if the
+    plane halfway between p and q is within the link distance of x, and so
+    is the ball around q that holds them.
+    """
+    reach = float(np.sqrt(2 - 2 * cosine)) + SLACK
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivot_points, radius, first, parts = shared.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                rows = batch.slice(at, 512)
+                own = rows.column("pivot").to_numpy()
+                near = unit_rows(rows.column("vector")) @ pivot_points.T
+                between = np.sqrt(np.maximum(2 - 2 * pivot_points[own] @ pivot_points.T, 0))
+                meets = near[np.arange(len(own)), own][:, None] - near <= between * reach + SLACK
+                meets &= np.sqrt(np.maximum(2 - 2 * near, 0)) <= radius + reach
+                row, pivot = np.nonzero(meets)
+                n = parts[pivot]
+                other = np.repeat(first[pivot] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                row = np.repeat(row, n)
+                for k in range(0, len(row), MEETING_ROWS):
+                    out = rows.take(pa.array(row[k : k + MEETING_ROWS]))
+                    block = out.column("block").to_numpy()
+                    for name, side in (("lo", np.minimum), ("hi", np.maximum)):
+                        out = out.append_column(name, pa.array(side(block, other[k : k + MEETING_ROWS]).astype(np.int32)))
+                    yield out
+
+    return run
+
+
 def _links(points: DataFrame, total: int, cosine: float) -> DataFrame:
     """Rows (a, b, -1): points a and b are connected; (a, -1, n): point a has n links."""
     spark = points.sparkSession
@@ -250,26 +297,19 @@ def _links(points: DataFrame, total: int, cosine: float) -> DataFrame:
     dealt = points.mapInArrow(_pivot_rows(spark.sparkContext.broadcast(chosen)), f"id long, vector {vector}, copies long, pivot int, apart double")
     dealt = stored(dealt, "pivot-vectors")
 
-    # Blocks are numbered by pivot; which of them can hold links is a list per pivot, of at most PIVOT_SAMPLE pivots.
-    stats = {r.pivot: r for r in dealt.groupBy("pivot").agg(F.count("*").alias("n"), F.max("apart").alias("radius")).collect()}
-    used = sorted(stats)
-    first, parts, at = {}, {}, 0
-    for p in used:
-        first[p], parts[p] = at, -(-stats[p].n // BLOCK)
-        at += parts[p]
-    reach = float(np.sqrt(2 - 2 * cosine)) + SLACK
-    apart = np.sqrt(np.maximum(2 - 2 * chosen @ chosen.T, 0))
-    rows = [
-        (p, first[p], parts[p], [b for q in used if apart[p, q] <= stats[p].radius + stats[q].radius + reach for b in range(first[q], first[q] + parts[q])])
-        for p in used
-    ]
-    blocks = spark.createDataFrame(rows, "pivot int, first int, parts int, partners array<int>")
-    own = F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    trees = dealt.join(F.broadcast(blocks), "pivot").select("id", "vector", "copies", own.alias("block"), "partners")
-    kinds = f"id long, vector {vector}, copies long, block int, partners array<int>, levels array<int>, at int"
-    trees = stored(trees.groupBy("block").applyInArrow(_level_rows, kinds), "cover-trees")
-    pairs = trees.withColumn("other", F.explode("partners")).drop("partners")
-    pairs = pairs.withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")}).drop("other")
+    # Blocks are numbered by pivot, of which there are at most PIVOT_SAMPLE.
+    size, radius = np.zeros(len(chosen), np.int64), np.zeros(len(chosen))
+    for r in dealt.groupBy("pivot").agg(F.count("*").alias("n"), F.max("apart").alias("radius")).collect():
+        size[r.pivot], radius[r.pivot] = r.n, r.radius
+    parts = -(-size // BLOCK)
+    first = np.cumsum(parts) - parts
+    blocks = spark.createDataFrame(list(enumerate(zip(first.tolist(), parts.tolist(), strict=True))), "pivot int, b struct<first: int, parts: int>")
+    own = F.col("b.first") + F.pmod(F.xxhash64("id"), F.col("b.parts")).cast("int")
+    kinds = f"id long, vector {vector}, copies long, pivot int, block int"
+    trees = dealt.join(F.broadcast(blocks), "pivot").select("id", "vector", "copies", "pivot", own.alias("block"))
+    trees = stored(trees.groupBy("block").applyInArrow(_level_rows, f"{kinds}, levels array<int>, at int"), "cover-trees")
+    borders = spark.sparkContext.broadcast((chosen, radius, first, parts))
+    pairs = trees.mapInArrow(_meeting_rows(borders, cosine), f"{kinds}, levels array<int>, at int, lo int, hi int")
     return pairs.groupBy("lo", "hi").applyInArrow(_pair_rows(cosine), "a long, b long, n long")
 
 

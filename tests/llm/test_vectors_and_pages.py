@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import time
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from seismolake.llm import cover_tree
 from seismolake.llm.main_text import extract, main_texts
@@ -35,6 +37,23 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert cover_tree.near_duplicates(none).count() == 0
 
 
+def test_vectors_meet_only_blocks_near_them():
+    def meetings(blocks: int) -> float:
+        rng = np.random.default_rng(9)
+        # An arc on the sphere: every vector has neighbours on two sides only.
+        angle = rng.uniform(0, np.pi, 40 * blocks)
+        points = np.c_[np.cos(angle), np.sin(angle)]
+        chosen = cover_tree.pivots(points, blocks)
+        near = points @ chosen.T
+        own = near.argmax(axis=1).astype(np.int32)
+        radius = np.array([np.sqrt(2 - 2 * min(near[own == p, p].min(initial=1), 1)) for p in range(blocks)])
+        shared = SimpleNamespace(value=(chosen, radius, np.arange(blocks), np.ones(blocks, np.int64)))
+        batch = pa.RecordBatch.from_pydict({"vector": pa.array(points.tolist()), "pivot": pa.array(own), "block": pa.array(own)})
+        return sum(out.num_rows for out in cover_tree._meeting_rows(shared, 0.9999)([batch])) / len(points)
+
+    assert meetings(50) < 3 and meetings(100) < 4
+
+
 LONG = "This paragraph has many words so that its ratio of text to tags is high, as in any article."
 PAGE = f"""<html><head><title>T</title><style>p{{}}</style></head><body><header><a href="/">Site</a></header>
 <div id="cookie-notice">We use cookies</div><div class="wrap"><div class="post"><h2>Title</h2><p>{LONG}<p>Short &amp; <b>sweet</b>.
