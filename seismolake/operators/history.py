@@ -84,13 +84,16 @@ def region_of(place: Column) -> Column:
 
 
 def events_by_region(newest: DataFrame) -> DataFrame:
-    """Events, max magnitude and first event time per region named in the place text."""
-    r = newest.where(F.col("place").isNotNull()).select(
-        normalise_region(region_of(F.col("place"))).alias("region"), "mag", "event_time_ms"
-    )
-    return r.groupBy("region").agg(
+    """Events, max magnitude and first event time per region named in the place text.
+
+    Events are counted per spelling first; only the spellings are normalised.
+    """
+    spelled = newest.where(F.col("place").isNotNull()).groupBy(region_of(F.col("place")).alias("spelling")).agg(
         F.count("*").alias("events"), F.max("mag").alias("max_mag"), F.min("event_time_ms").alias("first_event_ms")
     )
+    return spelled.groupBy(normalise_region("spelling").alias("region")).agg(
+        F.sum("events").alias("events"), F.max("max_mag").alias("max_mag"), F.min("first_event_ms").alias("first_event_ms")
+    )
 
 
 def revision_history(history: DataFrame, bucket_ms: int = rules.DAY_MS) -> DataFrame:

@@ -326,7 +326,8 @@ def envelope_violations(routed: DataFrame) -> DataFrame:
         ("updated_missing", body & (updated_type.isNull() | (updated_type == "VOID"))),
     ]
     violations = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
-    return rt.distinct_deliveries(routed).withColumn("violations", violations)
+    # Checked before copies are removed, so that no parsed feature goes through the shuffle.
+    return rt.distinct_deliveries(routed.select("seq", "key", "data", "processed_ms", "quake_id", violations.alias("violations")))
 
 
 def noise_rate_by_network(routed: DataFrame) -> DataFrame:

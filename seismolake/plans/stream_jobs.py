@@ -177,18 +177,15 @@ def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine deliveries that break the envelope schema; pass the rest on unchanged."""
-    checked = monitor.envelope_violations(routed(spark, data_dir)).select(
-        "seq", "key", "data", "processed_ms", "quake_id", "violations"
-    )
-    folder = session.run_folder(spark, "envelope-validation")
-    checked = checked.checkpoint(eager=True)
-    bad = checked.where(F.size("violations") > 0)
-    bad.select("seq", "quake_id", "violations", "data", "processed_ms").write.parquet(f"{folder}/quarantine")
-    checked.where(F.size("violations") == 0).select("seq", "key", "data", "processed_ms").write.parquet(
-        f"{folder}/valid"
-    )
-    return spark.read.parquet(f"{folder}/quarantine").select("seq", "quake_id", "violations")
+    """Quarantine deliveries that break the envelope schema; pass the rest on unchanged.
+
+    Both lie in one table, the quarantine under ``valid=false``.
+    """
+    path = f"{session.run_folder(spark, 'envelope-validation')}/deliveries"
+    checked = monitor.envelope_violations(routed(spark, data_dir)).withColumn("valid", F.size("violations") == 0)
+    checked.write.partitionBy("valid").parquet(path)
+    stored = spark.read.schema(checked.schema).parquet(path)
+    return stored.where(~F.col("valid")).select("seq", "quake_id", "violations")
 
 
 def noise_rate_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
