@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import json
 import os
 from collections import defaultdict
 
@@ -80,6 +82,50 @@ def test_router_restart_after_failure_matches_batch(spark, sf001, monkeypatch):
     assert bag(out["alerts"]) == bag(route.significant_alerts(routed))
 
 
+RECORDS = "seq BIGINT, key STRING, data STRING, processed_ms BIGINT"
+HOUR = 1_772_323_200_000  # an arrival hour begins here
+
+
+def delivery(seq, minute, quake_id, mag, updated=1):
+    """A made-up stream record."""
+    feature = {"id": quake_id, "properties": {"mag": mag, "updated": updated}, "geometry": {"coordinates": [1.0, 2.0, 3.0]}}
+    data = base64.b64encode(json.dumps({"feature": feature}).encode()).decode()
+    return seq, quake_id, data, HOUR + minute * 60_000
+
+
+def stored_ids(spark, sinks):
+    out = router.router_outputs(spark, sinks)
+    magnitudes = sorted((r.quake_id, r.mag) for r in out["serving"].collect())
+    return magnitudes, sorted(r.seq for r in out["alerts"].collect()), out["dead_letters"].count(), out["latest_state"].count()
+
+
+def test_an_hour_keeps_its_winners_over_batches(spark):
+    sinks = router.RouterSinks(f"{session.run_folder(spark, 'winners-test')}/out")
+    batches = [
+        [delivery(1, 10, "a", 5.0), delivery(2, 5, "b", 2.0), delivery(3, 70, "a", 3.0)],
+        [delivery(4, 11, "c", 0.5)],  # noise alone leaves the winners as they are
+        [delivery(5, 7, "a", 4.6), delivery(6, 20, "b", 2.5), delivery(1, 10, "a", 5.0), delivery(4, 11, "c", 0.5)],
+        [delivery(7, 21, "d", 1.0)],
+    ]
+    for number, rows in enumerate(batches):
+        router.route_batch(spark.createDataFrame(rows, RECORDS), number, sinks)
+    assert stored_ids(spark, sinks) == ([("a", 3.0), ("a", 5.0), ("b", 2.5), ("d", 1.0)], [1, 5], 1, 3)
+
+
+def test_router_keeps_its_start_position(spark):
+    folder = session.run_folder(spark, "start-test")
+    sinks = router.RouterSinks(f"{folder}/out")
+
+    def append(*rows):
+        router.append_log(spark.createDataFrame(list(rows), RECORDS), f"{folder}/log")
+
+    append(delivery(1, 1, "early", 5.0), delivery(2, 30, "first", 5.0))
+    router.start_router(spark, f"{folder}/log", sinks, since_ms=HOUR + 30 * 60_000).awaitTermination()
+    append(delivery(3, 2, "early too", 5.0), delivery(4, 40, "second", 2.0))
+    router.start_router(spark, f"{folder}/log", sinks, since_ms=0).awaitTermination()
+    assert stored_ids(spark, sinks) == ([("first", 5.0), ("second", 2.0)], [2], 0, 2)
+
+
 def test_route_restart_counts_equal_batch_equivalents(spark, sf001):
     counts = {r.output: r.rows for r in streaming_jobs.route_restart(spark, sf001).collect()}
     routed = route.route_records(tables.stream_records(spark, sf001))
