@@ -182,7 +182,8 @@ def envelope_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     Both lie in one table, the quarantine under ``valid=false``.
     """
     path = f"{session.run_folder(spark, 'envelope-validation')}/deliveries"
-    checked = monitor.envelope_violations(routed(spark, data_dir)).withColumn("valid", F.size("violations") == 0)
+    checked = monitor.envelope_violations(routed(spark, data_dir)).select("seq", "key", "data", "processed_ms", "quake_id", "violations")
+    checked = checked.withColumn("valid", F.size("violations") == 0)
     checked.write.partitionBy("valid").parquet(path)
     stored = spark.read.schema(checked.schema).parquet(path)
     return stored.where(~F.col("valid")).select("seq", "quake_id", "violations")
