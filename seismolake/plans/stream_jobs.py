@@ -32,7 +32,7 @@ def stream_route(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = router.RouterSinks(f"{folder}/router")
     router.append_log(tables.stream_records(spark, data_dir), f"{folder}/stream_log")
     router.start_router(spark, f"{folder}/stream_log", sinks).awaitTermination()
-    return route.route_report(router.read_deliveries(spark, sinks))
+    return router.read_deliveries(spark, sinks).select(*route.REPORT_COLUMNS)
 
 
 def flatten_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def stale_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw zone from the stream and read it back: one envelope per (dt, hour, event)."""
     path = f"{session.run_folder(spark, 'raw-zone')}/raw"
-    zones.write_raw_zone(state.hourly_last_write(routed(spark, data_dir)), path)
+    zones.write_raw_zone(zones.clustered(state.hourly_last_write(routed(spark, data_dir)), "dt", "hour"), path)
     back = zones.read_raw_zone(spark, path)
     quake_id = env.text(env.parse_object("value")["feature"], "$.id")
     return back.select("dt", "hour", quake_id.alias("quake_id"), F.col("value").alias("body"))
@@ -112,7 +112,7 @@ def serving_stream_write(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = session.run_folder(spark, "serving-zone")
     path = f"{folder}/serving"
     rows = state.hourly_last_rows(routed(spark, data_dir)).withColumn("pipeline_type", F.lit("stream"))
-    zones.write_serving_zone(rows, path)
+    zones.write_serving_zone(zones.clustered(rows, "dt", "hour"), path)
     table = f"seismolake.stream_{folder.rsplit('-', 1)[-1]}"
     zones.create_database(spark, "seismolake")
     zones.create_stream_table(spark, table, path)

@@ -112,6 +112,27 @@ def test_an_hour_keeps_its_winners_over_batches(spark):
     assert stored_ids(spark, sinks) == ([("a", 3.0), ("a", 5.0), ("b", 2.5), ("d", 1.0)], [1, 5], 1, 3)
 
 
+def test_a_busy_hour_is_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(router, "RECORDS_PER_TASK", 2)
+    sinks = router.RouterSinks(f"{session.run_folder(spark, 'busy-test')}/out")
+    rows = [delivery(n, n, f"event {n % 4}", 5.0 if n % 3 else 0.5) for n in range(1, 40)]
+    router.route_batch(spark.createDataFrame(rows + rows[::2], RECORDS), 0, sinks)
+    accepted = [n for n in range(1, 40) if n % 3]
+    assert stored_ids(spark, sinks) == ([(f"event {e}", 5.0) for e in range(4)], accepted, 13, 4)
+    assert sorted(r.seq for r in spark.read.parquet(sinks.deliveries).collect()) == list(range(1, 40))
+    assert sorted(r.seq for r in spark.read.parquet(sinks.winners).collect()) == [32, 35, 37, 38]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_batch_is_shuffled_once_before_its_log(spark):
+    routed = route.route_records(spark.createDataFrame([delivery(1, 10, "a", 5.0)], RECORDS))
+    for records in (1, 10 * router.RECORDS_PER_TASK):
+        assert plan_of(router._hourly_deliveries(routed, {("2026-03-01", "0"): records})).count("Exchange") == 1
+
+
 def test_router_keeps_its_start_position(spark):
     folder = session.run_folder(spark, "start-test")
     sinks = router.RouterSinks(f"{folder}/out")
