@@ -23,7 +23,7 @@ def routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded envelope fields of every distinct record, undecodable ones marked."""
-    return route.distinct_deliveries(route.decoded_view(tables.stream_records(spark, data_dir)))
+    return route.decoded_view(route.distinct_deliveries(tables.stream_records(spark, data_dir)))
 
 
 def stream_route(spark: SparkSession, data_dir: str) -> DataFrame:

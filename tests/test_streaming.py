@@ -173,3 +173,8 @@ def test_scheduled_full_run_outputs_add_up(spark, sf001):
     landed_stream_rows = serving_jobs.stream_table(spark, sf001).count()
     assert out[("serve", "serving_view")] == out[("curate", "curated_table")] + out[("route", "serving")] + landed_stream_rows
     assert out[("route", "serving")] == out[("route", "raw_archive")]
+
+
+def test_copies_are_removed_without_sorting_records_before_the_shuffle(spark, sf001):
+    before_shuffle = plan_of(stream_jobs.decode_records(spark, sf001)).rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
