@@ -152,8 +152,12 @@ def curate(objects: DataFrame) -> DataFrame:
 
 
 def new_revisions(curated: DataFrame, stored: DataFrame) -> DataFrame:
-    """Curated rows whose (quake_id, updated_ms) the stored history lacks anywhere (nulls equal)."""
-    held = stored.select("quake_id", "updated_ms").distinct()
+    """Curated rows whose (quake_id, updated_ms) the stored history lacks anywhere (nulls equal).
+
+    The keys of the history meet the rows in a merge join: they grow with
+    every run, so they are never collected to be broadcast.
+    """
+    held = stored.select("quake_id", "updated_ms").hint("merge")
     cond = curated["quake_id"].eqNullSafe(held["quake_id"]) & curated["updated_ms"].eqNullSafe(held["updated_ms"])
     return curated.join(held, cond, "left_anti")
 
