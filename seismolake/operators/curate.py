@@ -71,14 +71,14 @@ def archive_path_partitions(objects: DataFrame) -> DataFrame:
 
 def zone_objects(zone: DataFrame) -> DataFrame:
     """Raw zone rows (value, dt, hour) as objects of the raw archive, named by their event."""
-    quake_id = env.text(env.parse_object("value")["feature"], "$.id")
-    path = F.concat(F.lit("raw/dt="), "dt", F.lit("/hour="), "hour", F.lit("/"), quake_id, F.lit(".json"))
+    zone = env.with_parsed(zone, "_id", env.text(env.parse_object("value")["feature"], "$.id"))
+    path = F.concat(F.lit("raw/dt="), "dt", F.lit("/hour="), "hour", F.lit("/"), "_id", F.lit(".json"))
     return zone.select(path.alias("file_path"), F.col("value").alias("body"))
 
 
 def flatten_batch(objects: DataFrame) -> DataFrame:
     """Typed flat columns of each archived envelope that is a JSON object; no filtering."""
-    parsed = path_partitions(objects.select("file_path", "body")).withColumn("_env", env.parse_object("body"))
+    parsed = env.with_parsed(path_partitions(objects.select("file_path", "body")), "_env", env.parse_object("body"))
     parsed = parsed.where(F.col("_env").isNotNull())
     fields = env.feature_fields(F.col("_env.feature"), integral_times=False)
     return parsed.select("file_path", *[c.alias(n) for n, c in fields.items()], "dt", "hour")

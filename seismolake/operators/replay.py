@@ -24,24 +24,30 @@ def pending(dead: DataFrame, acks: DataFrame) -> DataFrame:
     return dead.join(acks.select("message_id"), "message_id", "left_anti")
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def _is_noise(reason: Column) -> Column:
+    return F.coalesce(reason == rules.NOISE_REASON, F.lit(False))
 
 
-def scan(dead: DataFrame, acks: DataFrame) -> DataFrame:
-    """Pending messages with reason, id, magnitude and payload read from the body."""
+def scan(dead: DataFrame, acks: DataFrame, noise_payloads: bool = True) -> DataFrame:
+    """Pending messages with reason, id, magnitude and payload read from the body.
+
+    Noise is never sent again: without ``noise_payloads`` its payloads,
+    most of a backlog, are not written out as text.
+    """
     p = pending(dead, acks).withColumn("_b", env.parse_object(env.quote_bare_numbers("body"), BODY_DDL))
     magnitude = F.col("_b.magnitude")
     mag_is_number = env.vtype(magnitude, "$").rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$")
     payload = F.col("_b.payload")
+    reason = env.text(F.col("_b.reason"), "$")
+    wanted = env.is_object(payload) if noise_payloads else ~_is_noise(reason) & env.is_object(payload)
     return p.select(
         "message_id",
         "sent_ms",
         "receive_count",
-        env.text(F.col("_b.reason"), "$").alias("reason"),
+        reason.alias("reason"),
         env.text(F.col("_b.quake_id"), "$").alias("quake_id"),
         F.when(mag_is_number, env.vget(magnitude, "$", "double")).alias("magnitude"),
-        F.when(_is_object(payload), env.json_text(payload)).alias("payload"),
+        F.when(wanted, env.json_text(payload)).alias("payload"),
         F.col("_b").isNotNull().alias("parsed"),
     )
 
@@ -59,7 +65,7 @@ def action_column(reason: Column, payload: Column) -> Column:
     """'skipped' for exact noise, 'replayed' for a non-empty object payload, else 'discarded'."""
     non_empty = F.coalesce(F.size(F.json_object_keys(env.quote_bare_numbers(payload))) > 0, F.lit(False))
     return (
-        F.when(F.coalesce(reason == rules.NOISE_REASON, F.lit(False)), F.lit(rules.ACTION_SKIPPED))
+        F.when(_is_noise(reason), F.lit(rules.ACTION_SKIPPED))
         .when(non_empty, F.lit(rules.ACTION_REPLAYED))
         .otherwise(F.lit(rules.ACTION_DISCARDED))
     )

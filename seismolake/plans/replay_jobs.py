@@ -73,9 +73,9 @@ def run_capped(
 
     Appends replayed records to ``stream_log``, numbered from ``first_seq``,
     then one acknowledgement per handled message to ``ack_log``, and returns
-    the handled rows.
+    the handled rows, without the payloads of noise.
     """
-    triaged = replay.triage(replay.scan(dead, acks))
+    triaged = replay.triage(replay.scan(dead, acks, noise_payloads=False))
     handled = replay.take(triaged, n) if n is not None else triaged
     handled = handled.checkpoint(eager=True)
     sent = replay.republish(handled).select(
