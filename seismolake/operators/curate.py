@@ -71,7 +71,8 @@ def archive_path_partitions(objects: DataFrame) -> DataFrame:
 
 def zone_objects(zone: DataFrame) -> DataFrame:
     """Raw zone rows (value, dt, hour) as objects of the raw archive, named by their event."""
-    zone = env.with_parsed(zone, "_id", env.text(env.parse_object("value")["feature"], "$.id"))
+    feature = env.parse_object("value", "feature STRUCT<id: VARIANT>")["feature"]  # the id is all that is read here
+    zone = env.with_parsed(zone, "_id", env.text(feature["id"], "$"))
     path = F.concat(F.lit("raw/dt="), "dt", F.lit("/hour="), "hour", F.lit("/"), "_id", F.lit(".json"))
     return zone.select(path.alias("file_path"), F.col("value").alias("body"))
 

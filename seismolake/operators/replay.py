@@ -52,10 +52,15 @@ def scan(dead: DataFrame, acks: DataFrame, noise_payloads: bool = True) -> DataF
     )
 
 
-def messages(dead_letters: DataFrame) -> DataFrame:
-    """The router's dead letters as queue messages that :func:`scan` reads, payload text unchanged."""
+def messages(dead_letters: DataFrame, noise_payloads: bool = True) -> DataFrame:
+    """The router's dead letters as queue messages that :func:`scan` reads, payload text unchanged.
+
+    Without ``noise_payloads``, letters that no run sends again go without
+    their payloads, so that triage does not parse them.
+    """
     fields = F.to_json(F.struct("reason", "quake_id", "magnitude"))
-    body = F.concat(F.regexp_replace(fields, r"\}$", ""), F.lit(',"payload":'), F.coalesce("payload", F.lit("null")), F.lit("}"))
+    payload = F.col("payload") if noise_payloads else F.when(~_is_noise(F.col("reason")), F.col("payload"))
+    body = F.concat(F.regexp_replace(fields, r"\}$", ""), F.lit(',"payload":'), F.coalesce(payload, F.lit("null")), F.lit("}"))
     return dead_letters.select(
         "message_id", F.col("processed_ms").alias("sent_ms"), F.lit(0).alias("receive_count"), body.alias("body")
     )

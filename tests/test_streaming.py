@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import brute
 from seismolake import session
-from seismolake.operators import route, state
+from seismolake.operators import replay, route, state
 from seismolake.plans import stream_jobs, streaming_jobs
 from seismolake.sources import tables
 from seismolake.streaming import router
@@ -133,6 +133,28 @@ def test_a_batch_is_shuffled_once_before_its_log(spark):
         assert plan_of(router._hourly_deliveries(routed, {("2026-03-01", "0"): records})).count("Exchange") == 1
 
 
+def test_the_log_is_cut_into_files_for_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(router, "RECORDS_PER_FILE", 10)
+    log_dir = f"{session.run_folder(spark, 'log-test')}/log"
+    rows = [delivery(n, n, "a", 5.0) for n in range(35)]
+    router.append_log(spark.createDataFrame(rows, RECORDS).coalesce(1), log_dir)
+    stored = spark.read.schema(RECORDS).parquet(log_dir)
+    per_file = stored.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in per_file) == [5, 10, 10, 10]
+    assert sorted(tuple(r) for r in stored.collect()) == rows
+
+
+def test_noise_is_triaged_without_its_payload(spark):
+    # Made-up dead letters.
+    letters = [(replay.rules.NOISE_REASON, "a", 0.5, '{"feature":{"id":"a"}}', 1, HOUR), ("sink_error", "b", 2.0, '{"feature":{"id":"b"}}', 2, HOUR)]
+    dead = spark.createDataFrame(letters, "reason STRING, quake_id STRING, magnitude DOUBLE, payload STRING, message_id BIGINT, processed_ms BIGINT")
+    acks = spark.createDataFrame([], "message_id BIGINT")
+    whole, short = replay.messages(dead), replay.messages(dead, noise_payloads=False)
+    assert ["feature" in r.body for r in short.orderBy("message_id").collect()] == [False, True]
+    triaged = [sorted(tuple(r) for r in replay.run_rows(replay.triage(replay.scan(m, acks, False))).collect()) for m in (whole, short)]
+    assert triaged[0] == triaged[1] == [(1, "skipped", None, None), (2, "replayed", "b", letters[1][3])]
+
+
 def test_router_keeps_its_start_position(spark):
     folder = session.run_folder(spark, "start-test")
     sinks = router.RouterSinks(f"{folder}/out")
